@@ -18,7 +18,8 @@ from svodka.plans.payments import (KNOWN_STATUSES, LAST_DAY, SPAN_END, SPAN_STAR
 from svodka.session import checked_broadcast
 from svodka.sources.tables import load
 
-TURNOVER = F.sum("amount_rub").cast("decimal(22,2)")
+def turnover_sum() -> F.Column:
+    return F.sum("amount_rub").cast("decimal(22,2)")
 
 
 def _sources(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -32,7 +33,7 @@ def turnover_by_source_month(spark: SparkSession, root: str) -> DataFrame:
     pay = pay.join(_sources(spark, root, "region_name", "code"), "source_id", "left")
     by = ["region_name", "code", "month"]
     sets = [by, ["region_name", "month"], ["month"], []]
-    out = summarize(pay, by, [F.count(F.lit(1)).alias("n_payments"), TURNOVER.alias("turnover")],
+    out = summarize(pay, by, [F.count(F.lit(1)).alias("n_payments"), turnover_sum().alias("turnover")],
                     grouping_sets=sets, gid_name="_gid")
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 2, 1)
               .when(F.col("_gid") == 6, 2).otherwise(3))
@@ -44,7 +45,7 @@ def turnover_cube(spark: SparkSession, root: str) -> DataFrame:
     """Turnover over every combination of channel, category and currency."""
     pay = ok_in_rub(spark, root, ["channel", "category"])
     out = cube_report(pay, ["channel", "category", "currency"],
-                      [F.count(F.lit(1)).alias("n_payments"), TURNOVER.alias("turnover")])
+                      [F.count(F.lit(1)).alias("n_payments"), turnover_sum().alias("turnover")])
     return out.select("channel", "category", "currency", "grouping_id", "n_payments", "turnover")
 
 
@@ -65,7 +66,7 @@ def _party_turnover(spark: SparkSession, root: str) -> DataFrame:
     pay = ok_in_rub(spark, root, ["source_id", "ext_party_id"])
     pay = pay.where(F.col("party_key").isNotNull() & (F.col("party_key") != ""))
     return pay.groupBy("source_id", "party_key").agg(
-        TURNOVER.alias("turnover"), F.count(F.lit(1)).alias("n_payments"),
+        turnover_sum().alias("turnover"), F.count(F.lit(1)).alias("n_payments"),
         F.max("txn_time").alias("last_time"))
 
 
@@ -134,7 +135,7 @@ def currency_mix(spark: SparkSession, root: str) -> DataFrame:
     """Each currency's share of a source's monthly rouble turnover."""
     pay = ok_in_rub(spark, root, ["source_id"]).where(F.col("amount_rub").isNotNull())
     g = (pay.withColumn("month", month_of("txn_time"))
-            .groupBy("source_id", "month", "currency").agg(TURNOVER.alias("turnover")))
+            .groupBy("source_id", "month", "currency").agg(turnover_sum().alias("turnover")))
     total = F.sum("turnover").over(Window.partitionBy("source_id", "month"))
     share = F.when(total != 0, F.col("turnover").cast("double") / total.cast("double"))
     return g.withColumn("share", share).select("source_id", "month", "currency", "turnover", "share")
