@@ -7,12 +7,17 @@ as a vectorised pandas UDF.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F, types as T
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's UDF code with the tasks, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NBSP = "\u00a0"
 
 # Party kinds the master data knows.
@@ -25,10 +30,10 @@ ORG_FORMS = ("ооо", "ао", "пао", "ип")
 # (lower-case letters; ё is folded to е before this table applies).
 TRANSLIT = {
     "а": "a", "б": "b", "в": "v", "г": "g", "д": "d", "е": "e", "ж": "zh",
-    "з": "z", "и": "i", "й": "i", "к": "k", "л": "l", "м": "m", "н": "n",
+    "з": "z", "и": "i", "й": "y", "к": "k", "л": "l", "м": "m", "н": "n",
     "о": "o", "п": "p", "р": "r", "с": "s", "т": "t", "у": "u", "ф": "f",
     "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ъ": "",
-    "ы": "y", "ь": "", "э": "e", "ю": "iu", "я": "ia",
+    "ы": "y", "ь": "", "э": "e", "ю": "yu", "я": "ya",
 }
 
 
