@@ -59,8 +59,11 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
     ``session_start``, ``session_end`` and ``n_payments``."""
     keys = list(keys)
     gap = gap_seconds * 1_000_000
-    d = df.select(*keys, ts).withColumn("_chunk", time_chunk(ts, chunk_seconds)) \
-          .withColumn("_us", F.unix_micros(ts))
+    # Session boundaries depend only on the distinct times of a key, which
+    # are totally ordered; rows sharing a time are carried as a count.
+    d = (df.select(*keys, F.unix_micros(ts).alias("_us")).groupBy(*keys, "_us")
+           .agg(F.count(F.lit(1)).alias("_cnt"))
+           .withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)).cast("bigint")))
     part = [*keys, "_chunk"]
     lw = Window.partitionBy(*part).orderBy("_us")
     d = d.withColumn("_prev", F.lag("_us").over(lw))
@@ -78,9 +81,9 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int,
     carry = last_in_chunk.withColumn("_carry", F.last("_last_start", ignorenulls=True).over(
         kw.rowsBetween(Window.unboundedPreceding, -1))).select(*part, "_carry")
     d = d.join(carry, part).withColumn("_start", F.coalesce("_local_start", "_carry"))
-    out = d.groupBy(*keys, "_start").agg(F.max("_us").alias("_end"), F.count(F.lit(1)).alias("n_payments"))
+    out = d.groupBy(*keys, "_start").agg(F.max("_us").alias("_end"), F.sum("_cnt").alias("n_payments"))
     return out.select(*keys, F.timestamp_micros("_start").alias("session_start"),
-                      F.timestamp_micros("_end").alias("session_end"), "n_payments")
+                      F.timestamp_micros("_end").alias("session_end"), F.col("n_payments").cast("bigint"))
 
 
 def band_self_join(df: DataFrame, keys: Sequence[str], ts: str, max_seconds: int, id_col: str) -> DataFrame:
