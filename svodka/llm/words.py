@@ -19,6 +19,10 @@ BLOCK_BYTES = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+WORDS = (~_SPACE).astype(np.uint8)
+# runs of letters and digits, and of marks; every byte of a character outside ASCII counts as a letter
+WORDS_AND_MARKS = WORDS * 2
+WORDS_AND_MARKS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
@@ -69,10 +73,11 @@ def _blocks(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def hash_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, lower: bool = True, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word in reading order, and where each text's words begin.
 
-    `lower` folds A-Z to a-z first. The second array has one entry more than there are texts."""
+    `lower` folds A-Z to a-z first. A word is a run of bytes of one kind; kind 0 is white space. The
+    second array has one entry more than there are texts."""
     data, offsets = utf8_buffer(texts)
     codes = _LOWER_CODES if lower else _BYTE_CODES
     starts_of_texts = offsets[:-1]
@@ -83,17 +88,18 @@ def hash_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndar
         powers, inverses = _POWERS, _INVERSES
         if n > BLOCK_BYTES:
             powers, inverses = _powers(_BASE, n + 1), _powers(pow(_BASE, -1, 2**64), n + 1)
-        space = _SPACE[part]
+        kind = kinds[part]
+        change = kind[1:] != kind[:-1]
         # a word also ends where a text ends without white space
         a, b = np.searchsorted(starts_of_texts, (begin + 1, end))
         cuts = starts_of_texts[a:b] - begin
-        first = ~space
+        first = kind != 0
         last = first.copy()
-        first[1:] &= space[:-1]
-        last[:-1] &= space[1:]
+        first[1:] &= change
+        last[:-1] &= change
         if len(cuts):
-            first[cuts] = ~space[cuts]
-            last[cuts - 1] = ~space[cuts - 1]
+            first[cuts] = kind[cuts] != 0
+            last[cuts - 1] = kind[cuts - 1] != 0
         first, last = np.flatnonzero(first), np.flatnonzero(last)
         if not len(first):
             continue
