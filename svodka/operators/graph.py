@@ -12,32 +12,29 @@ from pyspark.sql import DataFrame, functions as F
 from svodka.session import cut_lineage
 
 
-def connected_components(memberships: DataFrame, node: str = "node", token: str = "token",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str = "node", token: str = "token") -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``memberships`` links nodes to shared tokens (a node with no token is its
     own component and must appear with a null token).  Nodes are comparable
-    values (e.g. structs); the label of a node is repeatedly replaced by the
-    smallest label among nodes sharing a token with it, until no label
-    changes.  Each round is two grouped minimums, combined map-side, so a
-    token shared by a huge number of nodes costs no more than its rows.
+    values (e.g. structs).  In every round a node takes the smallest label
+    among nodes sharing a token with it, and then the label that this label
+    had itself, so labels travel along a chain in steps that double.  Rounds
+    end when no label changes, however long the chains are.  Each round is two
+    grouped minimums, combined map-side, so a token shared by a huge number of
+    nodes costs no more than its rows.
     """
-    links = memberships.where(F.col(token).isNotNull()).select(node, token).distinct()
-    links = cut_lineage(links)
-    labels = memberships.select(node).distinct().withColumn("label", F.col(node))
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    links = cut_lineage(memberships.where(F.col(token).isNotNull()).select(node, token).distinct())
+    labels = cut_lineage(memberships.select(node).distinct().withColumn("label", F.col(node)))
+    moved = True
+    while moved:
         tok = links.join(labels, node).groupBy(token).agg(F.min("label").alias("tl"))
         via = links.join(tok, token).groupBy(node).agg(F.min("tl").alias("nl"))
-        new = (labels.join(via, node, "left")
-                     .select(node, F.least("label", F.coalesce("nl", "label")).alias("label"),
-                             (F.coalesce("nl", "label") < F.col("label")).alias("_moved")))
-        new = cut_lineage(new)
-        moved = new.where("_moved").limit(1).count()
+        near = labels.join(via, node, "left").select(node, "label", F.least("label", "nl").alias("nl"))
+        far = labels.select(F.col(node).alias("nl"), F.col("label").alias("fl"))
+        new = cut_lineage(near.join(far, "nl").select(node, F.col("fl").alias("label"), (F.col("fl") < F.col("label")).alias("_moved")))
+        moved = bool(new.where("_moved").take(1))
         labels = new.drop("_moved")
-        if moved == 0:
-            break
     return labels
 
 
