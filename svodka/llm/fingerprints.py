@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from svodka.llm.words import hash_shingles, hash_words, mix
+from svodka.llm.words import hash_shingles, hash_words, mix, slices
 from svodka.session import cut_lineage
 
 PERMUTATIONS = 128
@@ -30,6 +30,10 @@ _B = _RANDOM.integers(0, 2**32, PERMUTATIONS, dtype=np.uint32)
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """The smallest value of each hash function for each text: an array of texts by functions."""
+    return np.concatenate([np.zeros((0, PERMUTATIONS), np.uint32), *map(_smallest, slices(texts))])
+
+
+def _smallest(texts: pa.Array) -> np.ndarray:
     shingles, bounds = hash_shingles(*hash_words(texts))
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     smallest = np.full((PERMUTATIONS, len(texts)), np.uint32(0xFFFFFFFF))

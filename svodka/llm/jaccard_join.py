@@ -33,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from svodka.llm.words import hash_shingles, hash_words, mix
+from svodka.llm.words import hash_shingles, hash_words, mix, slices
 from svodka.operators.graph import connected_components
 from svodka.session import checked_broadcast, cut_lineage
 
@@ -42,7 +42,7 @@ SIMILARITY = PERCENT / 100
 CROWD = 16
 BLOCK = 1000
 BUCKET_DOCUMENTS = 2000
-BUFFERED = 4_000_000
+BUFFERED = 2_000_000
 
 _DIFFERENCE = (1 - SIMILARITY) / (1 + SIMILARITY)
 _HASH_BITS = 52
@@ -60,8 +60,11 @@ def partitions(band: int) -> int:
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    shingles, bounds = hash_shingles(*hash_words(texts))
-    return [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    sets = []
+    for part in slices(texts):
+        shingles, bounds = hash_shingles(*hash_words(part))
+        sets += [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    return sets
 
 
 def set_key(shingles: np.ndarray) -> int:

@@ -59,6 +59,16 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[pa.Array]:
+    """Consecutive texts of about `size` bytes together, so that work on a large batch needs little memory."""
+    _, offsets = utf8_buffer(texts)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        yield texts.slice(start, end - start)
+        start = end
+
+
 def _blocks(data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     start = 0
     while start < len(data):
