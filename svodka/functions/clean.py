@@ -23,8 +23,9 @@ NBSP = "\u00a0"
 # Party kinds the master data knows.
 PARTY_KINDS = ("person", "org")
 
-# Organisation legal forms dropped before names are compared across sources.
-ORG_FORMS = ("ооо", "ао", "пао", "ип")
+# Organisation legal forms (ооо, ао, пао, ип) in Latin letters, dropped before
+# names are compared across sources.
+ORG_FORMS = ("ooo", "ao", "pao", "ip")
 
 # Cyrillic to Latin transliteration used to compare names across scripts
 # (lower-case letters; ё is folded to е before this table applies).
@@ -137,12 +138,12 @@ def compare_name(cleaned: Column | str) -> Column:
     """A cleaned name reduced for cross-source comparison: transliterated to
     Latin, legal forms and punctuation dropped, spaces collapsed."""
     v = _c(cleaned)
-    forms = "|".join(ORG_FORMS)
-    v = F.regexp_replace(v, f"(?<![\\p{{L}}\\p{{N}}])({forms})(?![\\p{{L}}\\p{{N}}])", " ")
     multi = {k: t for k, t in TRANSLIT.items() if len(t) != 1}
     for src, dst in multi.items():
         v = F.regexp_replace(v, src, dst)
     single = {k: t for k, t in TRANSLIT.items() if len(t) == 1}
     v = F.translate(v, "".join(single), "".join(single.values()))
+    forms = "|".join(ORG_FORMS)
+    v = F.regexp_replace(v, f"(?<![\\p{{L}}\\p{{N}}])({forms})(?![\\p{{L}}\\p{{N}}])", " ")
     v = F.regexp_replace(v, "[^\\p{L}\\p{N} ]", " ")
     return F.trim(F.regexp_replace(v, " +", " "))

@@ -38,8 +38,7 @@ def connected_components(memberships: DataFrame, node: str = "node", token: str
     return labels
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_rounds: int = 1000) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over ``nodes`` (column ``node``) and distinct ``edges``
     (``src``, ``dst``), with the rank of nodes without out-links spread over
     all nodes, so ranks always sum to one.  Stops when the largest change of
@@ -47,11 +46,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    edges = cut_lineage(edges.select("src", "dst"))
+    outdeg = cut_lineage(edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")))
     ranks = nodes.select("node").withColumn("rank", F.lit(1.0 / n))
     ranks = cut_lineage(ranks)
     edges_w = cut_lineage(edges.join(outdeg, "src"))
-    for _ in range(max_rounds):
+    delta = None
+    while delta is None or delta >= tol:
         with_out = ranks.join(outdeg.withColumnRenamed("src", "node"), "node", "left")
         dangling = with_out.where(F.col("outdeg").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (edges_w.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -63,6 +64,4 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
         new = cut_lineage(new)
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.drop("_old")
-        if delta is None or delta < tol:
-            break
     return ranks

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from svodka.operators.sequence import running_totals
+
 
 def summarize(df: DataFrame, by: Sequence[str], measures: Sequence[Column],
               grouping_sets: Sequence[Sequence[str]] | None = None,
@@ -80,27 +82,50 @@ def fill_periods(keys: DataFrame, start: str, end: str, step: str, name: str) ->
     return keys.select("*", F.explode(seq).alias(name))
 
 
-def describe_groups(df: DataFrame, by: Sequence[str], x: str, y: str | None = None,
-                    exact: bool = True) -> DataFrame:
-    """Mean, sample deviation, quartiles and the Pearson correlation of x and
-    y.  Exact quartiles interpolate between order statistics; with
-    ``exact=False`` a bounded-memory sketch is used for very large groups."""
+def quantiles(df: DataFrame, by: Sequence[str], x: str, shares: Sequence[float]) -> DataFrame:
+    """Exact quantiles ``q0``, ``q1``, ... of ``x`` per group, interpolated
+    linearly between order statistics; rows without ``x`` do not count.
+
+    Equal values are counted first.  Running counts over value ranges then
+    tell which values hold the wanted places, so a group with very many
+    different values is shared by many tasks.
+    """
+    by = list(by)
+    counted = df.where(F.col(x).isNotNull()).groupBy(*by, x).agg(F.count(F.lit(1)).alias("_n"))
+    size = F.abs(F.col(x).cast("double"))
+    value_range = F.floor(8 * F.signum(F.col(x).cast("double")) * F.log2(1 + size)).cast("bigint")
+    placed = running_totals(counted, by, [x], value_range, {"_upto": F.col("_n")}, seq_name="_seq")
+    totals = counted.groupBy(*by).agg(F.sum("_n").alias("_all"))
+    same_group = [placed[c].eqNullSafe(totals[c]) for c in by]
+    joined = placed.join(totals, same_group).select(*[placed[c] for c in by], x, "_n", "_upto", "_all")
+    value = F.col(x).cast("double")
+    picks = []
+    for i, share in enumerate(shares):
+        place = (F.col("_all") - 1) * F.lit(share)
+        for name, at in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            picks.append(F.max(F.when((at < F.col("_upto")) & (at >= F.col("_upto") - F.col("_n")), value)).alias(f"_{name}{i}"))
+        picks.append(F.max(place - F.floor(place)).alias(f"_part{i}"))
+    found = joined.groupBy(*by).agg(*picks)
+    return found.select(*by, *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_part{i}")).alias(f"q{i}")
+                               for i in range(len(shares))])
+
+
+def describe_groups(df: DataFrame, by: Sequence[str], x: str, y: str | None = None) -> DataFrame:
+    """Count, mean, sample deviation, exact quartiles and, with ``y``, the
+    Pearson correlation of x and y.  What is undefined is null: the deviation
+    of one row, the correlation with a constant."""
     xd = F.col(x).cast("double")
-    if exact:
-        q = F.percentile(xd, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        q = F.percentile_approx(xd, [0.25, 0.5, 0.75], 10000).cast("array<double>")
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(xd).alias("mean"),
-            F.stddev_samp(xd).alias("stddev"), q.alias("_q")]
+            F.when(F.count(xd) >= 2, F.stddev_samp(xd)).alias("stddev")]
     if y is not None:
-        aggs.append(F.corr(xd, F.col(y).cast("double")).alias("corr"))
-    out = df.groupBy(*by).agg(*aggs)
-    out = (out.withColumn("stddev", F.when(F.col("n") >= 2, F.col("stddev")))
-              .withColumn("q1", F.col("_q")[0]).withColumn("median", F.col("_q")[1])
-              .withColumn("q3", F.col("_q")[2]).drop("_q"))
-    if y is not None:
-        out = out.withColumn("corr", F.when(~F.isnan("corr"), F.col("corr")))
-    return out
+        yd = F.when(xd.isNotNull(), F.col(y).cast("double"))
+        both = F.when(yd.isNotNull(), xd)
+        aggs.append(F.try_divide(F.covar_pop(both, yd), F.stddev_pop(both) * F.stddev_pop(yd)).alias("corr"))
+    stats = df.groupBy(*by).agg(*aggs)
+    quartiles = quantiles(df, by, x, (0.25, 0.5, 0.75)).select(
+        *[F.col(c).alias(f"_{c}") for c in by], F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    same_group = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    return stats.join(quartiles, same_group, "left").drop(*[f"_{c}" for c in by])
 
 
 def window_metrics(df: DataFrame, by: Sequence[str], ts: str, size: str,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from svodka.functions.times import utc_date, utc_month
 from svodka.operators.sequence import band_self_join, running_totals, sessions, time_chunk
 from svodka.plans.payments import current, ok_in_rub
 from svodka.sources.tables import load
@@ -30,7 +31,7 @@ def _current_ok(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 def daily_active_parties(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct paying parties and payments per source and UTC day."""
-    cur = _current_ok(spark, root, "txn_time").withColumn("day", F.to_date("txn_time"))
+    cur = _current_ok(spark, root, "txn_time").withColumn("day", utc_date("txn_time"))
     return cur.groupBy("source_id", "day").agg(F.count_distinct("party_key").alias("active_parties"),
                                                F.count(F.lit(1)).alias("n_payments"))
 
@@ -38,7 +39,7 @@ def daily_active_parties(spark: SparkSession, root: str) -> DataFrame:
 def approx_daily_active_parties(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Distinct paying parties per source and day from a HyperLogLog++ sketch
     (fixed memory per group, mergeable across tasks); counts stay exact."""
-    cur = _current_ok(spark, root, "txn_time").withColumn("day", F.to_date("txn_time"))
+    cur = _current_ok(spark, root, "txn_time").withColumn("day", utc_date("txn_time"))
     return cur.groupBy("source_id", "day").agg(
         F.approx_count_distinct("party_key", rsd).cast("bigint").alias("active_parties"),
         F.count(F.lit(1)).alias("n_payments"))
@@ -49,7 +50,7 @@ def approx_amount_percentiles(spark: SparkSession, root: str, accuracy: int = 10
     source and month from a bounded quantile sketch (rank error at most
     n / ``accuracy``)."""
     pay = ok_in_rub(spark, root, ["source_id"]).where(F.col("amount_rub") > 0)
-    pay = pay.withColumn("month", F.trunc(F.to_date("txn_time"), "month"))
+    pay = pay.withColumn("month", utc_month("txn_time"))
     g = pay.groupBy("source_id", "month").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col("amount_rub").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("_p"))
@@ -77,7 +78,7 @@ def party_payment_span(spark: SparkSession, root: str) -> DataFrame:
     g = cur.groupBy("source_id", "party_key").agg(
         F.min_by(F.struct("txn_time", "pay_id"), F.struct("txn_time", "pay_id")).alias("_f"),
         F.max_by(F.struct("txn_time", "pay_id"), F.struct("txn_time", "pay_id")).alias("_l"),
-        F.count(F.lit(1)).alias("n_payments"), F.count_distinct(F.to_date("txn_time")).alias("active_days"))
+        F.count(F.lit(1)).alias("n_payments"), F.count_distinct(utc_date("txn_time")).alias("active_days"))
     return g.select("source_id", "party_key", F.col("_f.txn_time").alias("first_time"),
                     F.col("_f.pay_id").alias("first_id"), F.col("_l.txn_time").alias("last_time"),
                     F.col("_l.pay_id").alias("last_id"), "n_payments", "active_days")
@@ -86,7 +87,7 @@ def party_payment_span(spark: SparkSession, root: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, root: str, last_month: str = LAST_MONTH) -> DataFrame:
     """Share of each first-payment cohort still paying n months later."""
     cur = _current_ok(spark, root, "txn_time")
-    pm = cur.select("source_id", "party_key", F.trunc(F.to_date("txn_time"), "month").alias("month")).distinct()
+    pm = cur.select("source_id", "party_key", utc_month("txn_time").alias("month")).distinct()
     first = pm.groupBy("source_id", "party_key").agg(F.min("month").alias("cohort"))
     act = (pm.join(first, ["source_id", "party_key"])
              .withColumn("months_after", F.months_between("month", "cohort").cast("int"))

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from svodka.functions.times import utc_date
 from svodka.plans import parties, payments, turnover
 from svodka.session import work_path
 from svodka.sources.tables import write_table
@@ -19,7 +20,7 @@ from svodka.sources.tables import write_table
 
 def consolidated_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, list[str]]]:
     """The published tables with their partition columns."""
-    cur = payments.current_payments(spark, root).drop("props").withColumn("txn_date", F.to_date("txn_time"))
+    cur = payments.current_payments(spark, root).withColumn("txn_date", utc_date("txn_time"))
     snap = parties.party_snapshot(spark, root)
     return {
         "payments_current": (cur, ["txn_date"]),
@@ -36,7 +37,7 @@ def export(spark: SparkSession, root: str, out: str) -> DataFrame:
     rows = []
     for name, (df, parts) in consolidated_tables(spark, root).items():
         path = os.path.join(out, name)
-        write_table(df.repartition(*parts) if parts else df, path, partition_by=parts)
+        write_table(df.hint("rebalance", *parts) if parts else df, path, partition_by=parts)
         rows.append((name, path, ",".join(parts)))
     manifest = spark.createDataFrame(rows, "table_name string, path string, partitioned_by string")
     counts = [(n, spark.read.parquet(p).count()) for n, p, _ in rows]

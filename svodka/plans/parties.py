@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from svodka.functions.times import utc_month
 from svodka.functions.clean import (bad_balance, clean_city, clean_email, clean_kind, clean_name,
                                     clean_phone, clean_tax_no, compare_name, norm_op, parse_balance,
                                     party_key)
@@ -24,6 +25,9 @@ from svodka.sources.tables import load, write_table
 
 SNAPSHOT_COLUMNS = ("kind", "full_name", "tax_no", "email", "phone", "city", "balance", "version",
                     "updated_at")
+STATE_COLUMNS = ("source_id", "party_key", "kind", "tax_no", "full_name", "email", "phone", "city", "balance",
+                 "version", "from_change")
+CONTENT_COLUMNS = ("kind", "full_name", "tax_no", "email", "phone", "city", "balance")
 CHANGE_OPS = ("I", "U", "D")
 
 
@@ -46,9 +50,11 @@ def clean_party_records(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_of(cleaned: DataFrame) -> DataFrame:
     """Latest record per (source_id, party_key): greatest version, then
-    latest updated_at, then greatest batch_id; plus the distinct versions."""
+    latest updated_at, then greatest batch_id; plus the distinct versions.
+    Lines that tie in all of these are ordered by their content, so the result
+    never depends on the order of lines."""
     snap = latest_per_key(cleaned, ["source_id", "party_key"],
-                          [F.col("version"), F.col("updated_at"), F.col("batch_id")],
+                          ["version", "updated_at", "batch_id", *CONTENT_COLUMNS],
                           keep=list(SNAPSHOT_COLUMNS),
                           extra=[F.count_distinct("version").alias("n_versions")])
     return snap.select("source_id", "party_key", *SNAPSHOT_COLUMNS, "n_versions")
@@ -60,14 +66,19 @@ def party_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_party_snapshot(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Write the snapshot as a table keyed by source and party key
-    (partitioned by source, sorted by key within each file)."""
+    """Write the snapshot as a table with one row per source and party key,
+    partitioned by source; large sources are spread over several files."""
     out = out or work_path(spark, "party_snapshot")
-    snap = party_snapshot(spark, root).repartition("source_id").sortWithinPartitions("party_key")
-    write_table(snap, out, partition_by=["source_id"])
+    write_table(party_snapshot(spark, root).hint("rebalance", "source_id"), out, partition_by=["source_id"])
     return out
 
 
+def published_party_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the snapshot as a table and return it as written."""
+    return spark.read.parquet(write_party_snapshot(spark, root)).select(
+        "source_id", "party_key", *SNAPSHOT_COLUMNS, "n_versions")
+
+
 def clean_changes(raw: DataFrame) -> DataFrame:
     """Change feed rows with normalised key, operation and after-image."""
     return raw.select(
@@ -111,15 +122,20 @@ def write_party_state(spark: SparkSession, root: str, out: str | None = None) ->
     """Write the merged state as a new table version (a new folder); the
     previous version stays readable until it is retired."""
     out = out or work_path(spark, "party_state")
-    write_table(apply_party_changes(spark, root), out, partition_by=["source_id"])
+    write_table(apply_party_changes(spark, root).hint("rebalance", "source_id"), out, partition_by=["source_id"])
     return out
 
 
+def published_party_state(spark: SparkSession, root: str) -> DataFrame:
+    """Write the merged state as a new table version and return it as written."""
+    return spark.read.parquet(write_party_state(spark, root)).select(*STATE_COLUMNS)
+
+
 def party_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of each key's city and phone over its versions."""
     rec = clean_records(load(spark, root, "party_records"))
     rec = latest_per_key(rec, ["source_id", "party_key", "version"],
-                         [F.col("updated_at"), F.col("batch_id")], keep=["city", "phone", "updated_at"])
+                         ["updated_at", "batch_id", *CONTENT_COLUMNS], keep=["city", "phone", "updated_at"])
     rec = rec.select("source_id", "party_key", "version", "city", "phone",
                      F.col("updated_at").alias("ts"), F.lit(False).alias("is_d"), F.lit(0).alias("_src"))
     ch = clean_changes(load(spark, root, "party_changes")).where(F.col("op").isin(*CHANGE_OPS))
@@ -159,7 +175,7 @@ def change_feed_health(spark: SparkSession, root: str) -> DataFrame:
     prior = F.greatest("_prev", "rec_max")
     j = (j.withColumn("_stale", prior.isNotNull() & (F.col("version") <= prior))
           .withColumn("_orphan", F.col("rec_max").isNull())
-          .withColumn("month", F.trunc(F.to_date("changed_at"), "month")))
+          .withColumn("month", utc_month("changed_at")))
     def cnt(cond):
         return F.count(F.when(cond, 1))
 
@@ -261,7 +277,7 @@ def resolve(snap: DataFrame) -> DataFrame:
         F.when(F.col("tax_no").isNotNull(), F.concat(F.lit("t:"), "tax_no")),
         F.when(F.col("email").isNotNull(), F.concat(F.lit("e:"), "email")))).alias("token"))
     labels = connected_components(tokens, "node", "token")
-    sized = labels.withColumn("component_size", F.count(F.lit(1)).over(Window.partitionBy("label")))
+    sized = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")), "label")
     return sized.select(F.col("node.source_id").alias("source_id"), F.col("node.party_key").alias("party_key"),
                         F.concat(F.col("label.source_id").cast("string"), F.lit(":"),
                                  F.col("label.party_key")).alias("party_id"),
@@ -307,6 +323,11 @@ def write_golden_party_records(spark: SparkSession, root: str, out: str | None =
     return out
 
 
+def published_golden_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write the consolidated party table and return it as written."""
+    return spark.read.parquet(write_golden_party_records(spark, root))
+
+
 def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
     """Current payments whose payer is missing or unknown to its source."""
     cur = current(load(spark, root, "payments"), columns=("source_id", "ext_party_id"))

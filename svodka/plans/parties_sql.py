@@ -52,11 +52,13 @@ def bad_balance_sql(c: str) -> str:
 
 
 def compare_name_sql(c: str) -> str:
-    forms = "|".join(ORG_FORMS)
-    v = f"regexp_replace({c}, '(^|[^\\p{{L}}\\p{{N}}])({forms})([^\\p{{L}}\\p{{N}}]|$)', '\\1 \\3', 'g')"
-    v = f"regexp_replace({v}, '(^|[^\\p{{L}}\\p{{N}}])({forms})([^\\p{{L}}\\p{{N}}]|$)', '\\1 \\3', 'g')"
+    v = c
     for src, dst in TRANSLIT.items():
         v = f"replace({v}, '{src}', '{dst}')"
+    # twice, as two forms in a row share the space between them
+    forms = "|".join(ORG_FORMS)
+    for _ in range(2):
+        v = f"regexp_replace({v}, '(^|[^\\p{{L}}\\p{{N}}])({forms})([^\\p{{L}}\\p{{N}}]|$)', '\\1 \\3', 'g')"
     v = f"regexp_replace({v}, '[^\\p{{L}}\\p{{N}} ]', ' ', 'g')"
     return f"trim(regexp_replace({v}, ' +', ' ', 'g'))"
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from svodka.functions.times import utc_date, utc_month
 from svodka.functions.clean import norm_currency, norm_status, party_key
 from svodka.operators.dedup import latest_per_key
 from svodka.session import checked_broadcast
@@ -104,7 +105,7 @@ def with_amount_rub(payments: DataFrame, fx: DataFrame) -> DataFrame:
     cal = checked_broadcast(cal.select(F.col("currency").alias("_cur"), F.col("day").alias("_day_r"),
                                        F.col("rate_date").alias("_rate_date"),
                                        F.col("rate").alias("_rate"), F.col("units").alias("_units")))
-    p = payments.withColumn("_day", F.least(F.to_date("txn_time"), F.lit(end)))
+    p = payments.withColumn("_day", F.least(utc_date("txn_time"), F.lit(end)))
     j = p.join(cal, (F.col("currency") == F.col("_cur")) & (F.col("_day") == F.col("_day_r")), "left")
     home = F.col("currency") == F.lit(HOME_CURRENCY)
     rub = F.when(home, F.col("amount").cast("decimal(20,2)")).otherwise(
@@ -138,4 +139,4 @@ def ok_in_rub(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFra
 
 
 def month_of(ts: str) -> F.Column:
-    return F.trunc(F.to_date(ts), "month")
+    return utc_month(ts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from svodka.functions.times import utc_month
 from svodka.functions.clean import norm_currency, norm_status
 from svodka.operators.reports import profile
 from svodka.plans.payments import KNOWN_CURRENCIES, KNOWN_STATUSES, SPAN_END, SPAN_START
@@ -76,7 +77,7 @@ def data_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     flagged = flagged.join(batches, F.col("batch_id") == F.col("_bid"), "left") \
         .withColumn("_r_batch_unknown", F.col("_known_batch").isNull())
     rules = [*PAYMENT_RULES, "batch_unknown"]
-    g = (flagged.withColumn("month", F.trunc(F.to_date("received_at"), "month"))
+    g = (flagged.withColumn("month", utc_month("received_at"))
                 .groupBy("source_id", "month")
                 .agg(F.count(F.lit(1)).alias("lines"),
                      *[F.count(F.when(F.col(f"_r_{r}"), 1)).alias(f"f_{r}") for r in rules]))
@@ -165,7 +166,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
         .dropDuplicates(["pay_id", "rev"])
     lag = F.unix_micros("received_at") - F.unix_micros("txn_time")
     g = (lines.withColumn("_lag", lag).withColumn("bucket", lag_bucket(F.col("_lag")))
-              .withColumn("month", F.trunc(F.to_date("txn_time"), "month"))
+              .withColumn("month", utc_month("txn_time"))
               .groupBy("source_id", "month", "bucket")
               .agg(F.count(F.lit(1)).alias("lines"), F.max("_lag").alias("_max")))
     return g.select("source_id", "month", "bucket", "lines",

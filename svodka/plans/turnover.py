@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from svodka.functions.times import utc_hour
 from svodka.operators.reports import (cube_report, describe_groups, fill_periods, pivot_report,
                                       summarize, top_k, trend, window_metrics)
 from svodka.plans.payments import (KNOWN_STATUSES, LAST_DAY, SPAN_END, SPAN_START, current,
@@ -98,7 +99,7 @@ def amount_stats_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Per category: count, mean, sample deviation, exact quartiles and the
     correlation of the rouble amount with the UTC hour of day."""
     pay = ok_in_rub(spark, root, ["category"]).where(F.col("amount_rub") > 0)
-    pay = pay.withColumn("_hour", F.hour("txn_time"))
+    pay = pay.withColumn("_hour", utc_hour("txn_time"))
     out = describe_groups(pay, ["category"], "amount_rub", "_hour")
     return out.select("category", "n", "mean", "stddev", "q1", "median", "q3",
                       F.col("corr").alias("corr_hour"))
