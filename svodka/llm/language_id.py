@@ -2,7 +2,8 @@
 
 A text's vector counts its lower-case byte trigrams around letters, hashed to `DIMENSIONS` places,
 weighted by inverse document frequency and scaled to length one. Each language has several
-centroids, clustered from labelled texts, as plain prose and other kinds of text differ. A text gets
+centroids, clustered from labelled texts, as plain prose and other kinds of text differ; clusters of
+wrongly labelled texts are left out. A text gets
 the language of the centroid with the greatest cosine. It is rejected as being in none of the
 languages when that cosine is below `REJECT_SHARE` times the usual one of the centroid's own texts.
 
@@ -26,7 +27,7 @@ UNDETERMINED = "und"
 DIMENSIONS = 1 << 13
 CENTROIDS = 3
 SAMPLE_DOCUMENTS = 300
-REJECT_SHARE = 0.2
+REJECT_SHARE = 0.08
 BLOCK_TEXTS = 64
 BLOCK_BYTES = 1 << 20
 
@@ -105,18 +106,22 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
         return None
     share = F.create_map(*[F.lit(x) for item in shares.items() for x in item])[F.col("language")]
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(2**53)
-    sample = rows.where(draw < share).select("language", _counts("text").alias("counts")).collect()
+    sample = rows.where(draw < share).dropDuplicates(["language", "text"]).select("language", _counts("text").alias("counts")).collect()
     languages = np.array([r["language"] for r in sample])
     counts = np.vstack([np.frombuffer(r["counts"], np.float32) for r in sample])
     rarity = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     vectors = _scaled(counts * rarity)
     model = Model([], np.zeros((0, DIMENSIONS), np.float32), rarity, np.zeros(0))
-    for language in sorted(set(languages)):
+    known = sorted(set(languages))
+    means = _scaled(np.vstack([vectors[languages == language].mean(0) for language in known]))
+    for i, language in enumerate(known):
         own = vectors[languages == language]
         centres = cluster(own)
+        # a cluster nearer to another language holds texts with a wrong label
+        centres = centres[(centres @ means.T).argmax(1) == i] if len(known) > 1 else centres
         cosines = own @ centres.T
-        usual = [np.median(cosines[cosines.argmax(1) == i, i]) if (cosines.argmax(1) == i).any() else 1.0
-                 for i in range(len(centres))]
+        usual = [np.median(cosines[cosines.argmax(1) == k, k]) if (cosines.argmax(1) == k).any() else 1.0
+                 for k in range(len(centres))]
         model.languages += [str(language)] * len(centres)
         model.centroids = np.vstack([model.centroids, centres])
         model.least = np.append(model.least, REJECT_SHARE * np.array(usual))
