@@ -1,59 +1,37 @@
 """Continuous merge of the party change feed into the current party table.
 
-The table starts as the exported snapshot.  Each micro-batch of changes is
-cleaned and upserted by (source_id, party_key) with the same rule as the
-batch merge: greatest version wins, a change beats the snapshot at equal
-version, the greatest change_id wins among changes.  Deleted keys stay as
-tombstones carrying their version, so a stale change arriving later still
-loses, and a replayed batch changes nothing.
+The table starts as the exported snapshot. Changes are merged by (source_id, party_key) with the rule of
+the batch merge: greatest version wins, a change beats the snapshot at equal version, the greatest
+change_id wins among changes. Deleted keys stay with their version, so a stale change arriving later
+still loses, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from svodka.operators.dedup import latest_per_key
 from svodka.plans.parties import CHANGE_OPS, clean_changes
 from svodka.sources.tables import SCHEMAS, read_stream
-from svodka.streaming.keyed import read_keyed, table_exists, upsert_into
+from svodka.streaming.keyed import has_rows, merge_batch, read_keyed
 
-KEYS = ["source_id", "party_key"]
-STATE_COLUMNS = ("full_name", "email", "phone", "city", "balance", "version", "_src", "_cid", "_deleted")
-BUCKETS = 16
-
-
-def _resolve(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return latest_per_key(both, KEYS, [F.col("version"), F.col("_src"), F.col("_cid")],
-                          keep=[c for c in both.columns if c not in KEYS])
-
-
-def seed_table(spark: SparkSession, snapshot: DataFrame, table: str) -> None:
-    """Write the starting snapshot once; a restarted run keeps the table."""
-    if table_exists(spark, table):
-        return
-    rows = snapshot.select(*KEYS, "full_name", "email", "phone", "city", "balance", "version",
-                           F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_cid"),
-                           F.lit(False).alias("_deleted"))
-    upsert_into(spark, table, rows, KEYS, BUCKETS, _resolve)
+KEYS = ("source_id", "party_key")
+VALUES = ("full_name", "email", "phone", "city", "balance", "version")
+SNAPSHOT_BATCH = -1
 
 
 def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, landing: str, table: str,
-                         checkpoint: str, max_files: int | None = 1) -> DataFrame:
+                         checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Apply all landed change files not yet processed and return the
     current table (deleted keys removed)."""
-    seed_table(spark, snapshot, table)
+    if not has_rows(spark, table):
+        merge_batch(snapshot.select(*KEYS, *VALUES, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_change"),
+                                    F.lit(False).alias("_deleted")), table, SNAPSHOT_BATCH)
 
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        ch = clean_changes(batch).where(F.col("op").isin(*CHANGE_OPS))
-        rows = ch.select(*KEYS, "full_name", "email", "phone", "city", "balance", "version",
-                         F.lit(1).alias("_src"), F.col("change_id").alias("_cid"),
-                         (F.col("op") == "D").alias("_deleted"))
-        upsert_into(spark, table, rows, KEYS, BUCKETS, _resolve)
+    def merge(batch: DataFrame, number: int) -> None:
+        changes = clean_changes(batch).where(F.col("op").isin(*CHANGE_OPS))
+        merge_batch(changes.select(*KEYS, *VALUES, F.lit(1).alias("_src"), F.col("change_id").alias("_change"),
+                                   (F.col("op") == "D").alias("_deleted")), table, number)
 
     stream = read_stream(spark, landing, "parquet", SCHEMAS["party_changes"], max_files_per_trigger=max_files)
-    q = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
-    q.awaitTermination()
-    cur = read_keyed(spark, table).where(~F.col("_deleted"))
-    return cur.select(*KEYS, "full_name", "email", "phone", "city", "balance", "version")
+    stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return read_keyed(spark, table, KEYS, ["version", "_src", "_change"]).where(~F.col("_deleted")).select(*KEYS, *VALUES)
