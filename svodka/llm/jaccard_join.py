@@ -42,7 +42,8 @@ SIMILARITY = PERCENT / 100
 CROWD = 16
 BLOCK = 1000
 BUCKET_DOCUMENTS = 2000
-BUFFERED = 2_000_000
+BUFFERED = 1_000_000
+SLICE_BYTES = 1 << 23
 
 _DIFFERENCE = (1 - SIMILARITY) / (1 + SIMILARITY)
 _HASH_BITS = 52
@@ -58,13 +59,12 @@ def partitions(band: int) -> int:
     return int(_DIFFERENCE * (widest + widest / SIMILARITY)) + slack(band) + 2 + int(0.1 * 2**band)
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    sets = []
     for part in slices(texts):
         shingles, bounds = hash_shingles(*hash_words(part))
-        sets += [np.unique(shingles[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-    return sets
+        for a, b in zip(bounds, bounds[1:], strict=False):
+            yield np.unique(shingles[a:b])
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -92,15 +92,14 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def _spread(buckets: int):
-    """Sends signatures and their sets' keys to buckets: one row for each batch and bucket."""
+    """Sends signatures and their sets' keys to buckets: one row for each slice of a batch and bucket."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = {set_key(s): s for s in shingle_sets(batch.column(0)) if len(s)}
-            if not sets:
+        for texts in (part for batch in batches for part in slices(batch.column(0), SLICE_BYTES)):
+            of_sets = {set_key(s): signatures(s) for s in shingle_sets(texts) if len(s)}
+            if not of_sets:
                 continue
-            sent = [signatures(s) for s in sets.values()]
-            owners = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sent])
-            sent = np.concatenate(sent)
+            owners = np.repeat(np.array(list(of_sets), np.int64), [len(s) for s in of_sets.values()])
+            sent = np.concatenate(list(of_sets.values()))
             bucket = (sent & np.uint64(2**_HASH_BITS - 1)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets), "right")
@@ -220,9 +219,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @F.arrow_udf(T.StructType([T.StructField("n", T.LongType()), T.StructField("key", T.LongType())]))
 def _size_and_key(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()),
-                                       pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())], ["n", "key"])
+    sizes, keys = zip(*((len(s), set_key(s) if len(s) else None) for s in shingle_sets(texts)), strict=True) if len(texts) else ((), ())
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["n", "key"])
 
 
 @F.arrow_udf(T.BinaryType())
