@@ -90,24 +90,22 @@ def quantiles(df: DataFrame, by: Sequence[str], x: str, shares: Sequence[float])
     tell which values hold the wanted places, so a group with very many
     different values is shared by many tasks.
     """
-    by = list(by)
-    counted = df.where(F.col(x).isNotNull()).groupBy(*by, x).agg(F.count(F.lit(1)).alias("_n"))
-    size = F.abs(F.col(x).cast("double"))
-    value_range = F.floor(8 * F.signum(F.col(x).cast("double")) * F.log2(1 + size)).cast("bigint")
-    placed = running_totals(counted, by, [x], value_range, {"_upto": F.col("_n")}, seq_name="_seq")
-    totals = counted.groupBy(*by).agg(F.sum("_n").alias("_all"))
-    same_group = [placed[c].eqNullSafe(totals[c]) for c in by]
-    joined = placed.join(totals, same_group).select(*[placed[c] for c in by], x, "_n", "_upto", "_all")
-    value = F.col(x).cast("double")
+    # a struct is never null itself, so groups with null keys survive the joins
+    grouped = df.where(F.col(x).isNotNull()).select(F.struct(*by).alias("_group"), F.col(x).alias("_x"))
+    counted = grouped.groupBy("_group", "_x").agg(F.count(F.lit(1)).alias("_n"))
+    value = F.col("_x").cast("double")
+    value_range = F.floor(8 * F.signum(value) * F.log2(1 + F.abs(value))).cast("bigint")
+    placed = running_totals(counted, ["_group"], ["_x"], value_range, {"_upto": F.col("_n")}, seq_name="_seq")
+    joined = placed.join(counted.groupBy("_group").agg(F.sum("_n").alias("_all")), "_group")
     picks = []
     for i, share in enumerate(shares):
         place = (F.col("_all") - 1) * F.lit(share)
         for name, at in (("lo", F.floor(place)), ("hi", F.ceil(place))):
             picks.append(F.max(F.when((at < F.col("_upto")) & (at >= F.col("_upto") - F.col("_n")), value)).alias(f"_{name}{i}"))
         picks.append(F.max(place - F.floor(place)).alias(f"_part{i}"))
-    found = joined.groupBy(*by).agg(*picks)
-    return found.select(*by, *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_part{i}")).alias(f"q{i}")
-                               for i in range(len(shares))])
+    found = joined.groupBy("_group").agg(*picks)
+    return found.select("_group.*", *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_part{i}")).alias(f"q{i}")
+                                      for i in range(len(shares))])
 
 
 def describe_groups(df: DataFrame, by: Sequence[str], x: str, y: str | None = None) -> DataFrame:
