@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 from svodka.llm.words import hash_shingles, hash_words, mix, slices
 from svodka.operators.graph import connected_components
-from svodka.session import checked_broadcast, cut_lineage
+from svodka.session import arrow_batches, checked_broadcast, cut_lineage
 
 PERCENT = 80
 SIMILARITY = PERCENT / 100
@@ -44,6 +44,7 @@ BLOCK = 1000
 BUCKET_DOCUMENTS = 2000
 BUFFERED = 1_000_000
 SLICE_BYTES = 1 << 23
+BATCH_ROWS = 1000
 
 _DIFFERENCE = (1 - SIMILARITY) / (1 + SIMILARITY)
 _HASH_BITS = 52
@@ -236,6 +237,11 @@ def _block_pairs(block: Column, blocks: Column) -> Column:
 
 def components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row of `docs`: `id`, `n_shingles` and `component`, the smallest id in reach of its links."""
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        return _components(docs, id_column, text_column)
+
+
+def _components(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sized = cut_lineage(docs.select("id", _size_and_key("text").alias("set")).select("id", F.col("set.n").alias("n_shingles"), "set.key"))
     classes = sized.where("key is not null and id is not null").groupBy("key").agg(F.min("id").alias("first"))
