@@ -1,9 +1,8 @@
 """Keeping one row per key.
 
-``latest_per_key`` picks the winning row of each key with ``max_by`` inside a
-hash aggregation instead of ``row_number`` over a sorted window: the choice
-is combined map-side before the shuffle, so a key that holds a third of all
-rows is reduced in every task first and never sorted as one group.
+``latest_per_key`` picks the winning row of each key with ``max_by`` in a grouped aggregation instead of
+``row_number`` over a window: rows are combined in every task before the shuffle, so a key that holds a
+third of all rows never meets in one task.  As the winning row may hold strings, Spark sorts by key for it.
 """
 
 from __future__ import annotations

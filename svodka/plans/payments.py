@@ -3,8 +3,7 @@
 Banks and point-of-sale systems report a payment again with a higher ``rev``
 whenever its status changes and redeliver whole files, so the raw table
 holds several lines per payment.  ``current`` collapses them to one row per
-``pay_id`` in a single hash aggregation (one shuffle on ``pay_id``, combined
-map-side).  Conversion to roubles joins a gap-filled daily rate calendar,
+``pay_id`` in one grouped aggregation, combined in every task before the shuffle.  Conversion to roubles joins a gap-filled daily rate calendar,
 which is small and of fixed size, by broadcast, so the payment side is never
 shuffled for it.
 """
@@ -44,7 +43,7 @@ def current(raw: DataFrame, columns: Sequence[str] = PAYMENT_COLUMNS,
     columns to carry (only those are read from the scan).  The party key
     replaces ``ext_party_id``; status and currency are normalised.  With
     ``counts``, ``n_lines`` (all lines) and ``n_revs`` (distinct revs) are
-    added; Spark plans the one distinct count without an extra shuffle.
+    added, which costs a second shuffle.
     """
     keep = ["rev"] + [c for c in columns if c != "rev"]
     extra = [F.count(F.lit(1)).alias("n_lines"), F.count_distinct("rev").alias("n_revs")] if counts else []
