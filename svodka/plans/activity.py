@@ -16,7 +16,7 @@ from svodka.plans.payments import current, ok_in_rub
 from svodka.sources.tables import load
 
 DAY_US = 86_400_000_000
-RFM_REFERENCE = "2026-07-01 00:00:00"
+RFM_REFERENCE = "2026-07-01T00:00:00Z"
 LAST_MONTH = "2026-06-01"
 
 
@@ -67,7 +67,7 @@ def approx_heavy_hitter_parties(spark: SparkSession, root: str, share: float = 0
     """
     cur = current(load(spark, root, "payments"), columns=("source_id", "ext_party_id")).where(_has_party())
     per = cur.groupBy("source_id", "party_key").agg(F.count(F.lit(1)).alias("est_count"))
-    total = cur.groupBy("source_id").agg(F.count(F.lit(1)).alias("_total"))
+    total = per.groupBy("source_id").agg(F.sum("est_count").alias("_total"))
     return (per.join(total, "source_id").where(F.col("est_count") > F.col("_total") * share)
                .select("source_id", "party_key", "est_count"))
 

@@ -43,8 +43,8 @@ def payment_rule_checks(lines: DataFrame, active_sources: DataFrame) -> DataFram
         "status_unknown": ~norm_status("status").isin(*KNOWN_STATUSES),
         "received_before_txn": F.col("received_at") < F.col("txn_time"),
         "late": F.col("received_at") > F.col("txn_time") + F.expr(f"interval {LATE_AFTER}"),
-        "out_of_span": (F.col("txn_time") < F.lit(SPAN_START).cast("timestamp"))
-                       | (F.col("txn_time") >= F.lit(SPAN_END).cast("timestamp")),
+        "out_of_span": (F.col("txn_time") < F.lit(f"{SPAN_START}T00:00:00Z").cast("timestamp"))
+                       | (F.col("txn_time") >= F.lit(f"{SPAN_END}T00:00:00Z").cast("timestamp")),
         "source_unknown": F.col("_active").isNull(),
         "refund_sign": (ref.isNotNull() & (amount >= 0)) | (ref.isNull() & (amount < 0)),
     }

@@ -31,10 +31,12 @@ def turnover_by_source_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly turnover and payment counts by region and source, with region
     subtotals, month totals and a grand total (``level`` 0 to 3)."""
     pay = ok_in_rub(spark, root, ["source_id"]).withColumn("month", month_of("txn_time"))
-    pay = pay.join(_sources(spark, root, "region_name", "code"), "source_id", "left")
+    # subtotals are sums of these sums, so no payment is copied for them
+    sums = pay.groupBy("source_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("amount_rub").alias("rub"))
+    sums = sums.join(_sources(spark, root, "region_name", "code"), "source_id", "left")
     by = ["region_name", "code", "month"]
     sets = [by, ["region_name", "month"], ["month"], []]
-    out = summarize(pay, by, [F.count(F.lit(1)).alias("n_payments"), turnover_sum().alias("turnover")],
+    out = summarize(sums, by, [F.sum("n").alias("n_payments"), F.sum("rub").cast("decimal(22,2)").alias("turnover")],
                     grouping_sets=sets, gid_name="_gid")
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 2, 1)
               .when(F.col("_gid") == 6, 2).otherwise(3))
@@ -45,8 +47,9 @@ def turnover_by_source_month(spark: SparkSession, root: str) -> DataFrame:
 def turnover_cube(spark: SparkSession, root: str) -> DataFrame:
     """Turnover over every combination of channel, category and currency."""
     pay = ok_in_rub(spark, root, ["channel", "category"])
-    out = cube_report(pay, ["channel", "category", "currency"],
-                      [F.count(F.lit(1)).alias("n_payments"), turnover_sum().alias("turnover")])
+    by = ["channel", "category", "currency"]
+    sums = pay.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum("amount_rub").alias("rub"))
+    out = cube_report(sums, by, [F.sum("n").alias("n_payments"), F.sum("rub").cast("decimal(22,2)").alias("turnover")])
     return out.select("channel", "category", "currency", "grouping_id", "n_payments", "turnover")
 
 
@@ -82,11 +85,11 @@ def monthly_turnover_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly turnover per source over the whole span, missing months as
     zero, with change, running total and a three-month moving average."""
     pay = ok_in_rub(spark, root, ["source_id"])
-    pay = pay.where((F.col("txn_time") >= F.lit(SPAN_START).cast("timestamp"))
-                    & (F.col("txn_time") < F.lit(SPAN_END).cast("timestamp")))
+    pay = pay.where((F.col("txn_time") >= F.lit(f"{SPAN_START}T00:00:00Z").cast("timestamp"))
+                    & (F.col("txn_time") < F.lit(f"{SPAN_END}T00:00:00Z").cast("timestamp")))
     monthly = (pay.withColumn("month", month_of("txn_time"))
                   .groupBy("source_id", "month").agg(F.sum("amount_rub").alias("_t")))
-    sources = current(load(spark, root, "payments"), columns=("source_id",)).select("source_id").distinct()
+    sources = load(spark, root, "payments").select("source_id").distinct()
     grid = fill_periods(sources, SPAN_START, LAST_DAY, "1 month", "month")
     series = (grid.join(monthly, ["source_id", "month"], "left")
                   .withColumn("turnover", F.coalesce("_t", F.lit(0)).cast("decimal(22,2)")).drop("_t"))
