@@ -14,8 +14,18 @@ from svodka.llm import byte_bpe, jaccard_join, language_id, mixing, secret_scan
 from svodka.session import work_path
 
 
+# Rows are whole documents, so the stages that work on texts in Python take fewer of them at a time than
+# Spark's default. As stages are computed when they are written, this is a setting of the session.
+BATCH_ROWS = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without the documents that are too far from every language; the languages are learned from `lang`."""
+    _small_batches(spark)
     found = language_id.identify("text", language_id.fit(docs))
     return docs.where(~found["rejected"])
 
@@ -25,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    _small_batches(spark)
     return docs.withColumn("text", secret_scan.without_secrets("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -34,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids as little-endian unsigned 32-bit integers; `exact` tells that they decode to the text."""
+    _small_batches(spark)
     tokens = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), byte_bpe.encode("text").alias("ids"))
     return tokens.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                          (byte_bpe.decode("ids") == F.encode("text", "utf-8")).alias("exact"))
