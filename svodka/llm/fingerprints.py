@@ -11,12 +11,15 @@ time in 256, which `likeness` takes into account. Null texts are treated as empt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
+from svodka.llm.jaccard_join import BATCH_ROWS, BLOCK as GROUP_BLOCK, block_pairs, common_counts, grouped_sets, shingle_bytes, size_and_key
 from svodka.llm.words import hash_shingles, hash_words, mix, slices
-from svodka.session import cut_lineage
+from svodka.session import arrow_batches, cut_lineage
 
 PERMUTATIONS = 128
 BAND_ROWS = 4
@@ -80,31 +83,57 @@ def _bands(texts: pa.Array) -> pa.Array:
     return pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _shingle_set(texts: pa.Array) -> pa.Array:
-    shingles, bounds = hash_shingles(*hash_words(texts))
-    return pa.array([np.unique(shingles[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:], strict=False)],
-                    pa.list_(pa.int64()))
+def spanning_links(keys: np.ndarray, sets: list[np.ndarray], similarity: float) -> tuple[list[int], list[int], list[float]]:
+    """Links of `similarity` or more that join all sets which any such links join, one less than these sets."""
+    sizes, common = common_counts(sets)
+    jaccard = common / (sizes[:, None] + sizes - common)
+    reached, links = np.zeros(len(sets), bool), []
+    for root in range(len(sets)):
+        waiting = [] if reached[root] else [root]
+        reached[root] = True
+        while waiting:
+            i = waiting.pop()
+            new = np.flatnonzero((jaccard[i] >= similarity) & ~reached)
+            reached[new] = True
+            waiting += new.tolist()
+            links += [(int(keys[i]), int(keys[j]), float(jaccard[i, j])) for j in new]
+    return tuple(map(list, zip(*links, strict=True))) if links else ([], [], [])
 
 
 def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          similarity: float = SIMILARITY) -> DataFrame:
-    """Links between near duplicates: `id`, `near_id` and their `jaccard` of `similarity` or more.
-
-    Texts that agree in a whole band of values meet in a bucket, and each is compared with the
-    bucket's smallest id. A group of copies thus gives links in proportion to its size, never all
-    its pairs. Like any use of bands this finds nearly all, not all, groups. Texts without words and
-    rows without an id have no links. An empty table gives no links.
+    """Links between near duplicates: `id`, the smaller `near_id` and their `jaccard` of `similarity` or more.
+
+    Texts with equal sets link to the smallest id among them. Different texts that agree in a whole band of
+    values meet in a bucket, where each two are compared; large buckets are cut into blocks, and each two
+    blocks meet in one task. Of the links found there, only as many are kept as join the same texts, so
+    the links make up the groups of near duplicates without all pairs of a group. Like any use of bands this
+    finds nearly all, not all, groups. Texts without words and rows without an id have no links. An empty
+    table gives no links.
     """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sets in grouped_sets(batches):
+            a, b, jaccard = spanning_links(keys, sets, similarity)
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(jaccard, pa.float64())], ["a", "b", "jaccard"])
+
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    sets = cut_lineage(docs.select("id", _bands("text").alias("bands"), _shingle_set("text").alias("shingles"))
-                       .where(F.size("shingles") > 0))
-    members = sets.select("id", F.posexplode("bands").alias("band", "key"))
-    hubs = members.groupBy("band", "key").agg(F.min("id").alias("near_id"), F.max("id").alias("last")) \
-        .where("near_id < last").drop("last")
-    pairs = members.join(hubs, ["band", "key"]).where("id != near_id").select("id", "near_id").distinct()
-    near = sets.select(F.col("id").alias("near_id"), F.col("shingles").alias("near_shingles"))
-    common = F.size(F.array_intersect("shingles", "near_shingles"))
-    return (pairs.join(sets.select("id", "shingles"), "id").join(near, "near_id")
-            .select("id", "near_id", (common / (F.size("shingles") + F.size("near_shingles") - common)).alias("jaccard"))
-            .where(F.col("jaccard") >= similarity))
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        sets = cut_lineage(docs.select("id", size_and_key("text")["key"].alias("key"), _bands("text").alias("bands"),
+                                       shingle_bytes("text").alias("shingles"))).where("key is not null")
+    first = sets.groupBy("key").agg(F.min("id").alias("first"))
+    equal = sets.join(first, "key").where("id != first").select("id", F.col("first").alias("near_id"), F.lit(1.0).alias("jaccard"))
+
+    different = sets.dropDuplicates(["key"])
+    members = different.select("key", F.posexplode("bands").alias("band", "value"))
+    # near copies agree in many bands; buckets with the same members are compared once
+    buckets = (members.groupBy("band", "value").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("group")).where("n > 1")
+               .groupBy("n", "group").agg(F.min(F.struct("band", "value")).alias("bucket"))
+               .select("group", F.ceil(F.col("n") / GROUP_BLOCK).cast("int").alias("blocks"), "bucket.*"))
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    placed = members.join(buckets, ["band", "value"]).select("key", "group", F.explode(block_pairs(block, F.col("blocks"))).alias("at"))
+    near = (placed.join(different.select("key", "shingles"), "key").select("group", "at.i", "at.j", "key", "shingles")
+            .repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
+            .mapInArrow(compare, "a long, b long, jaccard double").distinct())
+    ids = [first.select(F.col("key").alias(x), F.col("first").alias(f"id_{x}")) for x in "ab"]
+    linked = near.join(ids[0], "a").join(ids[1], "b").where("id_a != id_b")
+    return equal.union(linked.select(F.greatest("id_a", "id_b"), F.least("id_a", "id_b"), "jaccard")).distinct()

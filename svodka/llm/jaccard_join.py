@@ -174,8 +174,8 @@ def candidate_groups(docs: DataFrame) -> DataFrame:
     return connected_components(joined.union(crowds))
 
 
-def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each linked set's id with the smallest id of its component."""
+def common_counts(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of sets, and how many shingles each two of them share."""
     sizes = np.array([len(s) for s in sets])
     values, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rows = np.repeat(np.arange(len(sets)), sizes)
@@ -189,6 +189,12 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, n
         part = np.zeros((len(sets), min(4096, len(shared) - start)), np.float32)
         part[rows[inside], columns[inside] - start] = 1
         common += part @ part.T
+    return sizes, common
+
+
+def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked set's id with the smallest id of its component."""
+    sizes, common = common_counts(sets)
     linked = 100 * common >= PERCENT * (sizes[:, None] + sizes - common)
     np.fill_diagonal(linked, True)
     label, before = ids.copy(), None
@@ -199,37 +205,40 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, n
     return ids[other], label[other]
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each (group, i, j); rows come sorted by these."""
-    def compared(ids: list, sets: list) -> pa.RecordBatch:
-        a, b = links_within(np.array(ids, np.int64), sets)
-        return pa.record_batch([pa.array(a), pa.array(b)], ["id", "near"])
-
+def grouped_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """The ids and sets of each (group, i, j); rows come sorted by these."""
     now, ids, sets = None, [], []
     for batch in batches:
         for *key, doc, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if key != now and ids:
-                yield compared(ids, sets)
+                yield np.array(ids, np.int64), sets
                 ids, sets = [], []
             now = key
             ids.append(doc)
             sets.append(np.frombuffer(shingles, np.uint64))
     if ids:
-        yield compared(ids, sets)
+        yield np.array(ids, np.int64), sets
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each (group, i, j)."""
+    for ids, sets in grouped_sets(batches):
+        a, b = links_within(ids, sets)
+        yield pa.record_batch([pa.array(a), pa.array(b)], ["id", "near"])
 
 
 @F.arrow_udf(T.StructType([T.StructField("n", T.LongType()), T.StructField("key", T.LongType())]))
-def _size_and_key(texts: pa.Array) -> pa.Array:
+def size_and_key(texts: pa.Array) -> pa.Array:
     sizes, keys = zip(*((len(s), set_key(s) if len(s) else None) for s in shingle_sets(texts)), strict=True) if len(texts) else ((), ())
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["n", "key"])
 
 
 @F.arrow_udf(T.BinaryType())
-def _shingle_bytes(texts: pa.Array) -> pa.Array:
+def shingle_bytes(texts: pa.Array) -> pa.Array:
     return pa.array((s.tobytes() for s in shingle_sets(texts)), pa.binary())
 
 
-def _block_pairs(block: Column, blocks: Column) -> Column:
+def block_pairs(block: Column, blocks: Column) -> Column:
     """Every two blocks that a set of `block` takes part in; one block alone meets itself."""
     others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda other: (other != block) | (blocks == 1))
     return F.transform(others, lambda other: F.struct(F.least(block, other).alias("i"), F.greatest(block, other).alias("j")))
@@ -243,15 +252,15 @@ def components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
 def _components(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sized = cut_lineage(docs.select("id", _size_and_key("text").alias("set")).select("id", F.col("set.n").alias("n_shingles"), "set.key"))
+    sized = cut_lineage(docs.select("id", size_and_key("text").alias("set")).select("id", F.col("set.n").alias("n_shingles"), "set.key"))
     classes = sized.where("key is not null and id is not null").groupBy("key").agg(F.min("id").alias("first"))
     groups = candidate_groups(docs)
     blocks = groups.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     needed = cut_lineage(groups.join(blocks, "label").join(classes, groups["node"] == classes["key"])
-                         .select("first", "key", F.col("label").alias("group"), F.explode(_block_pairs(
+                         .select("first", "key", F.col("label").alias("group"), F.explode(block_pairs(
                              F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.col("blocks"))).alias("at")))
     texts = docs.join(checked_broadcast(needed.select(F.col("first").alias("id")).distinct()), "id", "left_semi")
-    sets = texts.select("id", _size_and_key("text")["key"].alias("key"), _shingle_bytes("text").alias("shingles")).dropDuplicates(["id", "key"])
+    sets = texts.select("id", size_and_key("text")["key"].alias("key"), shingle_bytes("text").alias("shingles")).dropDuplicates(["id", "key"])
     near = (needed.join(sets, (needed["first"] == sets["id"]) & (needed["key"] == sets["key"]))
             .select("group", "at.i", "at.j", "id", "shingles").repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
             .mapInArrow(_compare, "id long, near long"))

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from svodka.llm import words
+from svodka.llm import fingerprints, words
 from svodka.llm.fingerprints import fingerprint, likeness, near_duplicate_links, signatures
 
 
@@ -71,3 +72,28 @@ def test_near_duplicate_links(spark):
         near = [j for j, b in enumerate(texts) if i != j and shingles(a) and jaccard(a, b) >= 0.85]
         assert not near or i in linked
     assert near_duplicate_links(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [1000, 7])
+def test_groups_on_one_template_equal_brute_force(spark, monkeypatch, block):
+    # Texts made up for the test: just below 0.8 alike through a common template, and some just above by two more words.
+    monkeypatch.setattr(fingerprints, "GROUP_BLOCK", block)
+    rng = random.Random(4)
+    own = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    template, texts = own(100), []
+    for _ in range(40):
+        start = f"{template} {own(2)}"
+        texts += [f"{start} {own(11)}" for _ in range(rng.randint(1, 3))]
+    texts += texts[:3]
+    rng.shuffle(texts)
+    pairs = [(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts[:i]) if jaccard(a, b) >= 0.8]
+
+    def components(links):
+        label = list(range(len(texts)))
+        for i, j in links:
+            label = [label[j] if x == label[i] else x for x in label]
+        return {frozenset(i for i, x in enumerate(label) if x == y) for y in label}
+
+    links = near_duplicate_links(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.near_id < r.id and abs(r.jaccard - jaccard(texts[r.id], texts[r.near_id])) < 1e-9 for r in links)
+    assert 20 < len(components(pairs)) < len(texts) and components((r.id, r.near_id) for r in links) == components(pairs)
