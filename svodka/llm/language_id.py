@@ -4,8 +4,13 @@ A text's vector counts its lower-case byte trigrams around letters, hashed to `D
 weighted by inverse document frequency and scaled to length one. Each language has several
 centroids, clustered from labelled texts, as plain prose and other kinds of text differ; clusters of
 wrongly labelled texts are left out. A text gets
-the language of the centroid with the greatest cosine. It is rejected as being in none of the
-languages when that cosine is below `REJECT_SHARE` times the usual one of the centroid's own texts.
+the language of the centroid with the greatest cosine.
+
+A text is rejected as being in none of the languages when that cosine is too small for its number of
+trigrams, as short texts of any language are less like their centroid than long ones. The least cosines
+are found by cutting labelled texts to `CUTS` characters and comparing them with centroids of other
+texts: `REJECT_SHARE` times the cosine that a share of `REACHED_BY` of a language's texts reach. A text in
+an unknown language that is much like a known one is not told apart in this way.
 
 The model is fitted on about `SAMPLE_DOCUMENTS` labelled texts per language, chosen by a hash of their
 text; every text is then scored whole. Defined results: texts that are null or have no letter get
@@ -27,7 +32,9 @@ UNDETERMINED = "und"
 DIMENSIONS = 1 << 13
 CENTROIDS = 3
 SAMPLE_DOCUMENTS = 300
-REJECT_SHARE = 0.08
+CUTS = (10, 40, 160, 640, 2560)
+REACHED_BY = 0.75
+REJECT_SHARE = 0.33
 BLOCK_TEXTS = 64
 BLOCK_BYTES = 1 << 20
 
@@ -64,20 +71,29 @@ def _scaled(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Centroids, one a row, with their languages and the least cosine that each accepts."""
-    languages: list[str]
+    """Centroids, one a row, with their languages; `least` has for each language numbers of trigrams, as
+    logarithms, and the least cosines that texts of so many need."""
+    languages: np.ndarray
     centroids: np.ndarray
     rarity: np.ndarray
-    least: np.ndarray
+    least: dict[str, tuple[list[float], list[float]]]
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroid of each text and the cosine with it."""
-        nearest, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The language of each text's nearest centroid, the cosine with it and the number of trigrams."""
+        nearest, cosines, sizes = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
         for counts in trigram_counts(texts):
             near = _scaled(counts * self.rarity) @ self.centroids.T
             nearest.append(near.argmax(1))
             cosines.append(near.max(1))
-        return np.concatenate(nearest), np.clip(np.concatenate(cosines), 0, 1)
+            sizes.append(counts.sum(1))
+        return self.languages[np.concatenate(nearest)], np.clip(np.concatenate(cosines), 0, 1), np.concatenate(sizes)
+
+    def rejected(self, languages: np.ndarray, cosines: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        least = np.zeros(len(cosines))
+        for language in set(languages):
+            own = languages == language
+            least[own] = np.interp(np.log(np.maximum(sizes[own], 1)), *self.least[language])
+        return cosines < least
 
 
 def cluster(vectors: np.ndarray, k: int = CENTROIDS, rounds: int = 12) -> np.ndarray:
@@ -97,6 +113,41 @@ def _counts(texts: pa.Array) -> pa.Array:
     return pa.array((row.tobytes() for rows in trigram_counts(texts) for row in rows), pa.binary())
 
 
+def _centroids(vectors: np.ndarray, languages: np.ndarray, rarity: np.ndarray) -> Model:
+    """A model that has no least cosines yet."""
+    known = sorted(set(languages))
+    means = _scaled(np.vstack([vectors[languages == language].mean(0) for language in known]))
+    names, centroids = [], []
+    for i, language in enumerate(known):
+        centres = cluster(vectors[languages == language])
+        # a cluster nearer to another language holds texts with a wrong label
+        centres = centres[(centres @ means.T).argmax(1) == i] if len(known) > 1 else centres
+        names += [str(language)] * len(centres)
+        centroids.append(centres)
+    return Model(np.array(names, object), np.vstack(centroids), rarity, {})
+
+
+def _least_cosines(model: Model, vectors: np.ndarray, languages: np.ndarray, starts: list[str]) -> dict[str, tuple[list[float], list[float]]]:
+    """The least cosines of each language; every text is compared with centroids of the other half of the texts."""
+    half = np.zeros(len(languages), bool)
+    for language in set(languages):
+        half[np.flatnonzero(languages == language)[::2]] = True
+    others = [(part, _centroids(vectors[~part], languages[~part], model.rarity)) for part in (half, ~half) if part.any() and not part.all()]
+    found = {language: ([], []) for language in model.languages}
+    for cut in CUTS:
+        scored = []
+        for part, other in others or [(np.ones(len(languages), bool), model)]:
+            texts = [starts[i][:cut] for i in np.flatnonzero(part & np.isin(languages, other.languages)) if len(starts[i]) >= cut]
+            scored.append(other.predict(pa.array(texts, pa.string())))
+        names, cosines, sizes = (np.concatenate(x) for x in zip(*scored, strict=True))
+        for language, (places, least) in found.items():
+            own = names == language if (names == language).any() else np.ones(len(names), bool)
+            if own.any():
+                places.append(max([float(np.log(max(np.median(sizes[own]), 1))), *places[-1:]]))
+                least.append(max([REJECT_SHARE * float(np.quantile(cosines[own], 1 - REACHED_BY)), *least[-1:]]))
+    return {language: (places or [0.0], least or [0.0]) for language, (places, least) in found.items()}
+
+
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> Model | None:
     """A model of the languages in `labelled`; rows without text or language are left out."""
     rows = (labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"))
@@ -106,25 +157,14 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
         return None
     share = F.create_map(*[F.lit(x) for item in shares.items() for x in item])[F.col("language")]
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(2**53)
-    sample = rows.where(draw < share).dropDuplicates(["language", "text"]).select("language", _counts("text").alias("counts")).collect()
+    sample = rows.where(draw < share).dropDuplicates(["language", "text"])\
+        .select("language", _counts("text").alias("counts"), F.substring("text", 1, CUTS[-1]).alias("start")).collect()
     languages = np.array([r["language"] for r in sample])
     counts = np.vstack([np.frombuffer(r["counts"], np.float32) for r in sample])
     rarity = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     vectors = _scaled(counts * rarity)
-    model = Model([], np.zeros((0, DIMENSIONS), np.float32), rarity, np.zeros(0))
-    known = sorted(set(languages))
-    means = _scaled(np.vstack([vectors[languages == language].mean(0) for language in known]))
-    for i, language in enumerate(known):
-        own = vectors[languages == language]
-        centres = cluster(own)
-        # a cluster nearer to another language holds texts with a wrong label
-        centres = centres[(centres @ means.T).argmax(1) == i] if len(known) > 1 else centres
-        cosines = own @ centres.T
-        usual = [np.median(cosines[cosines.argmax(1) == k, k]) if (cosines.argmax(1) == k).any() else 1.0
-                 for k in range(len(centres))]
-        model.languages += [str(language)] * len(centres)
-        model.centroids = np.vstack([model.centroids, centres])
-        model.least = np.append(model.least, REJECT_SHARE * np.array(usual))
+    model = _centroids(vectors, languages, rarity)
+    model.least = _least_cosines(model, vectors, languages, [r["start"] for r in sample])
     return model
 
 
@@ -136,9 +176,9 @@ def identify(text: Column | str, model: Model | None) -> Column:
 
     @F.arrow_udf(RESULT)
     def nearest_language(texts: pa.Array) -> pa.Array:
-        nearest, cosines = model.predict(texts)
-        return pa.StructArray.from_arrays([pa.array(np.array(model.languages, object)[nearest], pa.string()), pa.array(cosines, pa.float64()),
-                                           pa.array(cosines < model.least[nearest])], ["language", "score", "rejected"])
+        languages, cosines, sizes = model.predict(texts)
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(cosines, pa.float64()),
+                                           pa.array(model.rejected(languages, cosines, sizes))], ["language", "score", "rejected"])
 
     text = F.col(text) if isinstance(text, str) else text
     return F.when(text.rlike(r"\p{L}"), nearest_language(text)).otherwise(none)

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from svodka.llm import language_id
@@ -32,3 +33,16 @@ def test_odd_texts(spark):
     nothing = docs.select(language_id.identify("text", language_id.fit(labelled.limit(0))).alias("found"))
     assert {r.found.language for r in nothing.collect()} == {"und"}
     assert docs.limit(0).select(language_id.identify("text", language_id.fit(labelled))).count() == 0
+
+
+@pytest.mark.parametrize("unknown", ["en", "de", "es"])
+def test_long_texts_in_an_unknown_language_are_rejected(spark, unknown):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("lang is not null")
+    learned = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    model = language_id.fit(docs.where(learned & (F.col("lang") != unknown)))
+    others = docs.where(~learned).select("lang", F.length("text").alias("n"), language_id.identify("text", model)["rejected"].alias("rejected"),
+                                         language_id.identify(F.substring("text", 1, 60), model)["rejected"].alias("short_rejected")).collect()
+    share = lambda flags: sum(flags) / len(flags)
+    assert share([r.rejected for r in others if r.lang == unknown and r.n > 500]) > 0.9
+    assert share([r.rejected for r in others if r.lang != unknown]) < 0.01
+    assert share([r.short_rejected for r in others if r.lang != unknown]) < 0.03
