@@ -53,5 +53,19 @@ def test_headers_are_merged(spark):
     assert row.content == "text"
 
 
+def test_missing_and_repeated_ids(spark):
+    # Records made up for the test.
+    time = lambda hour: dt.datetime(2025, 1, 1, hour, tzinfo=dt.timezone.utc)
+    tag = [("etag", "1")]
+    rows = [(1, "http://a.example/", time(1), tag, "a", None), (2, "http://a.example/", time(2), tag, None, None),
+            (1, "http://b.example/", time(1), tag, "b", None), (2, "http://b.example/", time(1), tag, None, None),
+            (None, "http://c.example/", time(1), tag, "c", None), (None, "http://c.example/", time(3), tag, None, None),
+            (None, None, time(3), tag, None, None), (3, "http://a.example/", time(5), tag, None, None)]
+    found = resolve_revisits(spark.createDataFrame(rows * 3, SCHEMA)).select("record_id", "url", "origin_id", "outcome", "content").collect()
+    expected = [(2, "http://a.example/", 1, "resolved", "a"), (2, "http://b.example/", 1, "resolved", "b"),
+                (None, "http://c.example/", None, "resolved", "c"), (None, None, None, "missing", None), (3, "http://a.example/", 1, "resolved", "a")]
+    assert sorted(map(tuple, found), key=str) == sorted(expected * 3, key=str)
+
+
 def test_empty_table(spark):
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
