@@ -14,29 +14,60 @@ from svodka.sources.tables import load
 LEAST_SIMILARITY = 0.85
 
 
-def _name_blocks(name: Column) -> Column:
-    """Keys under which a name meets similar ones: all its words with one of them cut to two letters, in
-    turn; for a single word its first and its last four letters."""
-    words = F.array_sort(F.split(name, " "))
-    cut = F.transform(words, lambda word, i: F.array_join(F.transform(
-        words, lambda other, k: F.when(i == k, F.concat(F.substring(word, 1, 2), F.lit("*"))).otherwise(other)), " "))
-    return F.when(F.size(words) > 1, F.array_distinct(cut)).otherwise(
-        F.array(F.concat(F.substring(name, 1, 4), F.lit("*")), F.concat(F.lit("*"), F.substring(name, -4, 4))))
+def _edits(length: Column) -> Column:
+    """How many letters may differ in a pair whose longer name has this length."""
+    return F.floor((1 - LEAST_SIMILARITY) * length + 1e-9).cast("int")
+
+
+def _segment_start(length: Column, edits: Column, i: Column) -> Column:
+    return F.floor(i * length / (edits + 1)).cast("int")
+
+
+def _segment(name: Column, length: Column, edits: Column, i: Column, moved: Column) -> Column:
+    """What `name` has, `moved` letters on, in place of segment `i` of a name of `length` letters."""
+    start = _segment_start(length, edits, i)
+    return F.struct(length.alias("length"), edits.alias("edits"), i.alias("i"),
+                    F.substring(name, start + moved + 1, _segment_start(length, edits, i + 1) - start).alias("letters"))
+
+
+def _own_segments(name: Column) -> Column:
+    """A name cut into one more segment than the edits that a longer partner may allow."""
+    length = F.length(name)
+    allowed = F.sequence(_edits(length), _edits(F.floor(length / LEAST_SIMILARITY + 1e-9)))
+    return F.flatten(F.transform(allowed, lambda edits: F.transform(
+        F.sequence(F.lit(0), edits), lambda i: _segment(name, length, edits, i, F.lit(0)))))
+
+
+def _partner_segments(name: Column) -> Column:
+    """The segments of shorter partners that a name may hold, wherever the permitted edits can move them."""
+    length, edits = F.length(name), _edits(F.length(name))
+
+    def of_partner(shorter: Column) -> Column:
+        more = length - shorter
+        spare = F.floor((edits - more) / 2).cast("int")
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), lambda i: F.transform(
+            F.sequence(F.greatest(-spare, -_segment_start(shorter, edits, i)), more + spare),
+            lambda moved: _segment(name, shorter, edits, i, moved))))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(length - edits, length), of_partner)))
 
 
 def near_duplicate_party_names(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of party names that differ in a few letters though no tax number or e-mail links them.
 
-    Names are compared once each, however many records carry them, and only with names of the same
-    block. ``similarity`` is one less the share of letters to change."""
+    Names are compared once each, however many records carry them. ``similarity`` is one less the share of
+    letters to change. Of one more segment than there are edits, one stays whole, so all similar names meet
+    in an equal segment."""
     records = party_snapshot(spark, root).select(compare_name("full_name").alias("name"), "tax_no", "email").where("name != ''")
     names = records.groupBy("name").agg(F.count(F.lit(1)).alias("n_records"))
-    blocks = names.select("name", "n_records", F.explode(_name_blocks(F.col("name"))).alias("block"))
-    a, b = (blocks.select("block", F.col("name").alias(f"name_{x}"), F.col("n_records").alias(f"n_records_{x}")) for x in "ab")
-    longer = F.greatest(F.length("name_a"), F.length("name_b"))
-    close = (a.join(b, "block").where(F.col("name_a") < F.col("name_b"))
-             .withColumn("similarity", 1 - F.levenshtein("name_a", "name_b") / longer)
-             .where(F.col("similarity") >= LEAST_SIMILARITY).drop("block").distinct())
+    party = F.struct("name", "n_records")
+    shorter = names.select(party.alias("shorter"), F.explode(_own_segments(F.col("name"))).alias("segment"))
+    longer = names.select(party.alias("longer"), F.explode(_partner_segments(F.col("name"))).alias("segment"))
+    close = (shorter.join(longer, "segment").where(F.col("shorter.name") != F.col("longer.name"))
+             .withColumn("similarity", 1 - F.levenshtein("shorter.name", "longer.name") / F.length("longer.name"))
+             .where(F.col("similarity") >= LEAST_SIMILARITY)
+             .select(F.least("shorter", "longer").alias("a"), F.greatest("shorter", "longer").alias("b"), "similarity").distinct()
+             .select(*[F.col(f"{x}.{name}").alias(f"{name}_{x}") for x in "ab" for name in ("name", "n_records")], "similarity"))
     for identifier in ("tax_no", "email"):
         held = records.where(F.col(identifier).isNotNull()).select(identifier, "name").distinct()
         linked = held.withColumnRenamed("name", "name_a").join(held.withColumnRenamed("name", "name_b"), identifier) \

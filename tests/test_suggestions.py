@@ -1,6 +1,8 @@
 import datetime as dt
+import random
 
-from svodka.plans import suggestions
+from svodka.functions.clean import compare_name
+from svodka.plans import parties, suggestions
 from svodka.sources.tables import SCHEMAS
 
 
@@ -13,6 +15,34 @@ def test_similar_names_without_a_shared_identifier(spark, tmp_path):
     assert found == {("ivanof petr", "ivanov petr"), ("ivanof petr", "ivanow petr"), ("vestmarket", "vestmarkett")}
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_similar_names_equal_brute_force(spark, tmp_path):
+    # Names made up for the test, with letters changed, dropped or added anywhere.
+    rng = random.Random(6)
+    names = {"ivanov petr", "ovanov petr"}
+    for _ in range(40):
+        name = " ".join("".join(rng.choices("abdegiklmnoprstuv", k=rng.randint(3, 12))) for _ in range(rng.randint(1, 4)))
+        for _ in range(5):
+            names.add(name)
+            i = rng.randrange(len(name))
+            name = name[:i] + rng.choice(["", "a", "o", name[i] + "n"]) + name[i + 1:]
+    rows = [(1, 1, str(i), "org", name, None, None, None, None, None, 1, dt.datetime(2025, 1, 1)) for i, name in enumerate(sorted(names))]
+    spark.createDataFrame(rows, SCHEMAS["party_records"]).write.parquet(f"{tmp_path}/party_records.parquet")
+    compared = {r.name for r in parties.party_snapshot(spark, str(tmp_path)).select(compare_name("full_name").alias("name")).collect()}
+    expected = {(a, b) for a in compared for b in compared if a < b and 1 - edits(a, b) / max(len(a), len(b)) >= 0.85}
+    found = [(r.name_a, r.name_b) for r in suggestions.near_duplicate_party_names(spark, str(tmp_path)).collect()]
+    assert len(expected) > 50 and ("ivanov petr", "ovanov petr") in expected
+    assert sorted(found) == sorted(expected)
+
+
 def test_unusual_payments_score_higher(spark, root):
     rows = suggestions.payment_anomaly_detector(spark, root).collect()
     assert len({r.pay_id for r in rows}) == len(rows) > 1000
