@@ -9,6 +9,7 @@ the band below, where smaller partners may be. A band cuts the shingle domain in
 than linked sets can differ in, so some partitions hold the same shingles in both. A signature is the
 hash of what a set has in one partition. Of its signatures a set sends only the first ones in an order
 known to all, fullest partitions first: enough of them that linked sets share more than `slack(band)`.
+Sets of fewer than `LEAST_SHINGLES` send none, as they can link to equal sets only.
 
 Candidates. Signatures that few sets share give candidate pairs; a pair is kept when it shares more
 than half the slack. Signatures shared by more than `CROWD` sets give no pairs. They matter only to
@@ -39,6 +40,7 @@ from svodka.session import arrow_batches, checked_broadcast, cut_lineage
 
 PERCENT = 80
 SIMILARITY = PERCENT / 100
+LEAST_SHINGLES = 4
 CROWD = 16
 BLOCK = 1000
 BUCKET_DOCUMENTS = 2000
@@ -96,7 +98,7 @@ def _spread(buckets: int):
     """Sends signatures and their sets' keys to buckets: one row for each slice of a batch and bucket."""
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (part for batch in batches for part in slices(batch.column(0), SLICE_BYTES)):
-            of_sets = {set_key(s): signatures(s) for s in shingle_sets(texts) if len(s)}
+            of_sets = {set_key(s): signatures(s) for s in shingle_sets(texts) if len(s) >= LEAST_SHINGLES}
             if not of_sets:
                 continue
             owners = np.repeat(np.array(list(of_sets), np.int64), [len(s) for s in of_sets.values()])

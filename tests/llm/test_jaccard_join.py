@@ -89,6 +89,12 @@ def test_repeated_and_missing_ids(spark):
     assert join.components(docs.limit(0)).count() == 0
 
 
+def test_short_texts_are_no_candidates(spark):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([(f"short text {i}",) for i in range(60)] + [(f"one two three four five {i}",) for i in range(60)], "text string")
+    assert join.candidate_groups(docs).count() == 0
+
+
 def test_all_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = dict(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect())
