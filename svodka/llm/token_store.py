@@ -17,7 +17,8 @@ Documents are stored in ascending order of their id, nulls first, rows with one
 their text. Defined results: a null text is stored like an empty one, as the end id alone; an
 empty table gives an empty store.
 
-The dictionary is trained on at most `SAMPLE_DOCUMENTS` documents. It affects only the size of the
+The dictionary is trained on at most `SAMPLE_DOCUMENTS` documents, chosen from the whole table by a hash
+of their id. It affects only the size of the
 store, never what is read from it.
 """
 
@@ -111,12 +112,19 @@ def _dictionary_hash(dictionary: bytes) -> str:
     return hashlib.sha256(dictionary).hexdigest()
 
 
+def dictionary_sample(docs: DataFrame) -> DataFrame:
+    """At most `SAMPLE_DOCUMENTS` rows of `docs`, those with the smallest hashes of their `id`."""
+    place = F.xxhash64("id")
+    last = docs.select(place.alias("place")).orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
+    return docs.where(place <= F.lit(last).cast("long")).limit(SAMPLE_DOCUMENTS)
+
+
 def write_store(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text",
                 tokenizer_file: str = TOKENIZER_FILE) -> None:
     """Tokenise `docs` and write them as a store in the new folder `path`."""
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sample = docs.limit(SAMPLE_DOCUMENTS).select(F.substring(encode("text", tokenizer_file), 1, SAMPLE_BYTES))
+    sample = dictionary_sample(docs).select(F.substring(encode("text", tokenizer_file), 1, SAMPLE_BYTES))
     dictionary = train_dictionary([bytes(row[0]) for row in sample.collect()])
     dictionary_hash = _dictionary_hash(dictionary)
     spark.createDataFrame([(dictionary_hash, dictionary)], "hash string, dictionary binary").coalesce(1) \

@@ -3,6 +3,7 @@ import zlib
 
 import numpy as np
 import tokenizers
+from pyspark.sql import functions as F
 
 from svodka.llm import token_store
 from svodka.session import work_path
@@ -60,3 +61,11 @@ def test_all_documents(spark):
         ids = np.array(expected(texts[r.doc_id]), "<u4")
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_dictionary_sample_covers_the_table(spark):
+    docs = spark.range(20_000).select("id", F.lit("x").alias("text"))
+    ids = [r.id for r in token_store.dictionary_sample(docs).collect()]
+    assert len(set(ids)) == token_store.SAMPLE_DOCUMENTS
+    assert all(60 < sum(i // 5000 == part for i in ids) < 140 for part in range(4))
+    assert token_store.dictionary_sample(docs.limit(0)).count() == 0
