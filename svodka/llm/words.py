@@ -89,6 +89,12 @@ def hash_words(texts: pa.Array, lower: bool = True, kinds: np.ndarray = WORDS) -
     `lower` folds A-Z to a-z first. A word is a run of bytes of one kind; kind 0 is white space. The
     second array has one entry more than there are texts."""
     data, offsets = utf8_buffer(texts)
+    hashes, positions = locate_words(data, offsets, lower, kinds)
+    return hashes, np.searchsorted(positions, offsets)
+
+
+def locate_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, kinds: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hash of every word in a buffer of texts, and the byte where the word begins."""
     codes = _LOWER_CODES if lower else _BYTE_CODES
     starts_of_texts = offsets[:-1]
     hashes, positions = [], []
@@ -118,8 +124,8 @@ def hash_words(texts: pa.Array, lower: bool = True, kinds: np.ndarray = WORDS) -
         hashes.append(mix((sums[last] - before) * inverses[first]))
         positions.append(first + begin)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(positions), offsets)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(positions)
 
 
 def hash_shingles(words: np.ndarray, bounds: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
