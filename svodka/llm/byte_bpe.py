@@ -5,7 +5,8 @@ they are resolved in the process that opens the file, so each worker reads its o
 
 Texts longer than `PIECE_CHARS` are encoded in pieces. A piece ends only where a character that is
 not white space is followed by white space: no match of the split pattern spans such a place, so
-the ids are those of the whole text.
+the ids are those of the whole text. Runs of `LONG_GAP` white space characters and more, which would exhaust the
+pattern's stack, are encoded as what they are: one match, but for a last character that belongs to what follows.
 
 Defined results: a null text is encoded like an empty one (no ids), null ids decode to no bytes.
 Special tokens are never produced; their strings are ordinary text. Decoding returns raw bytes, as
@@ -28,8 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 RANK_FILE = "$TOKENIZER_DIR/byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 200_000
+LONG_GAP = 50_000
 
 _SAFE_END = re.compile(r"(?<=[^\s\x85\xa0])(?=[ \n\t])")
+_GAP = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 @functools.lru_cache(maxsize=4)
@@ -48,9 +51,20 @@ def split_long(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
+    """The ids of a text, in parts."""
+    start = 0
+    for gap in re.finditer(_GAP + "{%d,}" % LONG_GAP, text) if len(text) >= LONG_GAP else ():
+        end = gap.end() - (gap.end() < len(text))
+        yield from map(encoding.encode_ordinary, split_long(text[start:gap.start()]))
+        yield encoding._encode_single_piece(text[gap.start():end])
+        start = end
+    yield from map(encoding.encode_ordinary, split_long(text[start:]))
+
+
 def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return b"".join(np.array(encoding.encode_ordinary(piece), "<u4").tobytes() for piece in split_long(text or ""))
+    return b"".join(np.array(ids, "<u4").tobytes() for ids in token_ids(encoding, text or ""))
 
 
 def encode(text: Column | str, rank_file: str = RANK_FILE) -> Column:
@@ -64,6 +78,21 @@ def encode(text: Column | str, rank_file: str = RANK_FILE) -> Column:
     return encode_column(text)
 
 
+def encode_checked(text: Column | str, rank_file: str = RANK_FILE) -> Column:
+    """`ids` as `encode` gives them, and `exact`: whether they decode to the text."""
+
+    @F.arrow_udf("ids binary, exact boolean")
+    def encode_column(texts: pa.Array) -> pa.Array:
+        encoding, ids, exact = load_encoding(rank_file), [], []
+        for text in texts:
+            text = text.as_py() or ""
+            ids.append(encode_text(encoding, text))
+            exact.append(encoding.decode_bytes(np.frombuffer(ids[-1], "<u4").tolist()) == text.encode())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return encode_column(text)
+
+
 def decode(ids: Column | str, rank_file: str = RANK_FILE) -> Column:
     """The raw bytes that a column of binary token ids stands for."""
 

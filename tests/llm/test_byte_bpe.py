@@ -33,6 +33,19 @@ def test_pieces_of_long_texts_have_the_ids_of_the_whole():
             assert [i for p in pieces for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(text)
 
 
+def test_runs_of_white_space_are_one_match(monkeypatch):
+    encoding = byte_bpe.load_encoding(byte_bpe.RANK_FILE)
+    monkeypatch.setattr(byte_bpe, "LONG_GAP", 3)
+    for text in ("a   b", "   ", " \n\t\u2003\xa0x  \x1c   ", "a    \n", "é     'll  \n\n\n\n7", *filter(None, TEXTS[:8])):
+        assert np.frombuffer(byte_bpe.encode_text(encoding, text), "<u4").tolist() == encoding.encode_ordinary(text)
+
+
+def test_millions_of_spaces(spark):
+    texts = spark.createDataFrame([(" " * 5_000_000 + "x",), ("y" + "\n" * 1_000_000,)], "text string")
+    rows = texts.select("text", byte_bpe.encode_checked("text").alias("found")).select("text", "found.*", byte_bpe.decode("found.ids").alias("back")).collect()
+    assert all(r.exact and bytes(r.back).decode() == r.text for r in rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert docs.select(byte_bpe.decode(byte_bpe.encode("text"))).count() == 0
