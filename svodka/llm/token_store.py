@@ -9,7 +9,7 @@ The store is a folder that Spark writes and reads, on any file system:
 `packs`
     one row per pack of consecutive documents, about `PACK_BYTES` each: the frames joined into
     `frames`, the offset index (`ids` of the documents, `ends` of their frames, `counts` of their
-    tokens), `start` (tokens of the shard before the pack) and `dictionary_hash`.
+    tokens), `first_id` and `last_id`, `start` (tokens of the shard before the pack) and `dictionary_hash`.
 `dictionary`
     the dictionary and its hash.
 
@@ -17,8 +17,8 @@ Documents are stored in ascending order of their id, nulls first, rows with one
 their text. Defined results: a null text is stored like an empty one, as the end id alone; an
 empty table gives an empty store.
 
-The dictionary is trained on at most `SAMPLE_DOCUMENTS` documents, chosen from the whole table by a hash
-of their id. It affects only the size of the
+The dictionary is trained on the first `SAMPLE_BYTES` of the ids of at most `SAMPLE_DOCUMENTS` documents, chosen from
+the whole table by a hash of their id; a smaller sample is the dictionary itself. It affects only the size of the
 store, never what is read from it.
 """
 
@@ -48,7 +48,7 @@ PACK_BYTES = 4_000_000
 CACHED_WORDS = 1_000_000
 PIECE_BYTES = 1_000_000
 
-PACK_SCHEMA = ("shard int, pack int, start long, n_tokens long, dictionary_hash string, "
+PACK_SCHEMA = ("shard int, pack int, start long, n_tokens long, dictionary_hash string, first_id long, last_id long, "
                "ids array<long>, ends array<long>, counts array<long>, frames binary")
 
 _GAP = re.compile(rb"[\t-\r ]")
@@ -57,13 +57,15 @@ _WORD_AND_MARKS = re.compile(rb"([a-z0-9]+)([!-/:-@\[-`{-~]+)")
 
 class WordIds(dict):
     """Token ids of words, as bytes. The tokenizer drops white space and ignores case, and none of
-    its tokens spans white space, so a text's ids are those of its words. At most `CACHED_WORDS`
-    words are remembered."""
+    its tokens spans white space, so a text's ids are those of its words. The strings of special tokens get the
+    ids of those tokens, in this case only. At most `CACHED_WORDS` words are remembered."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = tokenizers.Tokenizer.from_file(os.path.expandvars(path))
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = {token.content: np.array([i], "<u4").tobytes() for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special_strings = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
+        self.tokenizer.encode_special_tokens = True  # in lower case they are ordinary text
 
     def __missing__(self, word: bytes) -> bytes:
         if parts := _WORD_AND_MARKS.fullmatch(word):
@@ -76,7 +78,14 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        data, start, parts = (text or "").encode().lower(), 0, []
+        text, start, parts = text or "", 0, []
+        for special in self.special_strings.finditer(text):
+            parts += self._encode(text[start:special.start()]), self.special[special[0]]
+            start = special.end()
+        return b"".join([*parts, self._encode(text[start:])])
+
+    def _encode(self, text: str) -> bytes:
+        data, start, parts = text.encode().lower(), 0, []
         while start < len(data):
             gap = _GAP.search(data, start + PIECE_BYTES)
             end = gap.start() if gap else len(data)
@@ -137,8 +146,9 @@ def write_store(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
         ids, ends, counts, frames, size = [], [], [], [], 0
 
         def row() -> pa.RecordBatch:
-            values = (shard, number, start, sum(counts), dictionary_hash, ids, ends, counts, b"".join(frames))
-            types = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string(),
+            known = [i for i in ids if i is not None] or [None]
+            values = (shard, number, start, sum(counts), dictionary_hash, known[0], known[-1], ids, ends, counts, b"".join(frames))
+            types = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(),
                      *[pa.list_(pa.int64())] * 3, pa.binary())
             return pa.record_batch([pa.array([v], t) for v, t in zip(values, types, strict=True)],
                                    [c.split()[0] for c in PACK_SCHEMA.split(", ")])
@@ -194,9 +204,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray | None:
-    """The token ids of one document; only its frame is fetched and decompressed."""
+    """The token ids of one document. Packs of other ids are skipped, and only the document's frame is decompressed."""
     place = F.array_position("ids", F.lit(doc_id).cast("long")).cast("int")
-    found = (spark.read.schema(PACK_SCHEMA).parquet(f"{path}/packs").where(F.array_contains("ids", doc_id))
+    found = (spark.read.schema(PACK_SCHEMA).parquet(f"{path}/packs")
+             .where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id) & F.array_contains("ids", doc_id))
              .withColumn("place", place)
              .withColumn("begin", F.when(F.col("place") > 1, F.element_at("ends", F.greatest(F.col("place") - 1, F.lit(1)))).otherwise(0))
              .select(F.substring("frames", F.col("begin").cast("int") + 1,

@@ -10,12 +10,11 @@ from svodka.session import work_path
 
 # Texts made up for the test.
 TEXTS = ["", None, "Hello, World! it's 12345 o'clock.", "ÉCOLE Été «мир». naïve—word.", "a\x01b\x1cc \x85 d\xa0e",
-         "word " * 4000, "x" * 3000, "same text", "same text", "$$$ end.' 'll can'T. <|endoftext|>", "école É."]
+         "word " * 4000, "x" * 3000, "same text", "same text", "$$$ end.' 'll can'T. a<|endoftext|>b<|EndOfText|>", "école É."]
 
 
 def expected(text):
     tokenizer = tokenizers.Tokenizer.from_file(os.path.expandvars(token_store.TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_store.END_ID]
 
 
