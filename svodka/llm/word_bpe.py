@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from svodka.llm.word_automaton import Transducer, build
 from svodka.llm.words import slices, utf8_buffer
-from svodka.session import work_path
+from svodka.session import cut_lineage, work_path
 
 TOKENIZER_FILE = "$TOKENIZER_DIR/word_bpe_49k.json"
 LEXICON_WORDS = 1 << 17
@@ -132,10 +132,19 @@ def _encoder(tokenizer_file: str, lexicon_file: str) -> Encoder:
 
 
 def frequent_words(texts: DataFrame, text_column: str = "text", words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent units over all texts that a lexicon can hold, in lower case."""
+    """The most frequent units over all texts that a lexicon can hold, in lower case.
+
+    Words are first counted by the size of their counts, so that tasks send the driver few that don't enter the lexicon."""
     found = texts.select(F.explode(F.regexp_extract_all(F.lower(text_column), F.lit(FREQUENT_UNIT), F.lit(0))).alias("word"))
     counts = found.where(F.length("word") <= LONGEST_WORD).groupBy("word").count().where(F.col("word").rlike(LEXICON_UNIT))
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(words).select("word").collect()]
+    counts = cut_lineage(counts.withColumn("size", F.floor(8 * F.log2("count"))))
+    least, more = 0, 0
+    for size, here in counts.groupBy("size").agg(F.count("*")).orderBy(F.desc("size")).collect():
+        least, more = size, more + here
+        if more >= words:
+            break
+    top = counts.where(F.col("size") >= least).orderBy(F.desc("count"), "word").limit(words)
+    return [row.word for row in top.select("word").collect()]
 
 
 def compile_lexicon(words: list[str], tokenizer_file: str = TOKENIZER_FILE) -> np.ndarray:
