@@ -4,6 +4,9 @@ Documents in none of the known languages are dropped, one document of each group
 kept, credentials are masked, sources are brought to their target weights, and what is left is
 tokenised. Every stage is written as Parquet and read again by the next one, so a failed run can go on
 from the last table, and no stage is computed twice.
+
+Texts that are null or have no letter are in no known language and are dropped by the first stage. Long texts
+are worked on whole. Columns beyond those of the documents stay until the last stage.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from svodka.llm import byte_bpe, jaccard_join, language_id, mixing, secret_scan
-from svodka.session import work_path
+from svodka.session import arrow_batches, work_path
 
 
 # Rows are whole documents, so the stages that work on texts in Python take fewer of them at a time than
@@ -46,9 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids as little-endian unsigned 32-bit integers; `exact` tells that they decode to the text."""
     _small_batches(spark)
-    tokens = docs.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"), byte_bpe.encode("text").alias("ids"))
-    return tokens.select("doc_id", "lang", "source", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                         (byte_bpe.decode("ids") == F.encode("text", "utf-8")).alias("exact"))
+    tokens = docs.select("doc_id", "lang", "source", byte_bpe.encode_checked("text").alias("tokens"))
+    return tokens.select("doc_id", "lang", "source", "tokens.ids", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+                         "tokens.exact")
 
 
 STAGES = [
@@ -64,7 +67,8 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents in `root`; returns the last stage's table."""
     folder = work_path(spark, "corpus")
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    with arrow_batches(spark, BATCH_ROWS):  # the stages' own setting ends here
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, root).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
     return docs
