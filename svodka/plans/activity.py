@@ -17,7 +17,6 @@ from svodka.sources.tables import load
 
 DAY_US = 86_400_000_000
 RFM_REFERENCE = "2026-07-01T00:00:00Z"
-LAST_MONTH = "2026-06-01"
 
 
 def _has_party() -> F.Column:
@@ -84,8 +83,8 @@ def party_payment_span(spark: SparkSession, root: str) -> DataFrame:
                     F.col("_l.pay_id").alias("last_id"), "n_payments", "active_days")
 
 
-def cohort_retention(spark: SparkSession, root: str, last_month: str = LAST_MONTH) -> DataFrame:
-    """Share of each first-payment cohort still paying n months later."""
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-payment cohort still paying n months later, up to the last month with a payment."""
     cur = _current_ok(spark, root, "txn_time")
     pm = cur.select("source_id", "party_key", utc_month("txn_time").alias("month")).distinct()
     first = pm.groupBy("source_id", "party_key").agg(F.min("month").alias("cohort"))
@@ -93,10 +92,11 @@ def cohort_retention(spark: SparkSession, root: str, last_month: str = LAST_MONT
              .withColumn("months_after", F.months_between("month", "cohort").cast("int"))
              .groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("active")))
     sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    end = F.to_date(F.lit(last_month))
-    grid = (sizes.where(F.col("cohort") <= end)
-                 .select("cohort", "cohort_size",
-                         F.explode(F.sequence(F.lit(0), F.months_between(end, "cohort").cast("int"))).alias("months_after")))
+    ends = act.groupBy("cohort").agg(F.max(F.add_months("cohort", F.col("months_after"))).alias("end"))
+    # one row a cohort, so one task sees all of them
+    last = F.max("end").over(Window.partitionBy(F.lit(0)))
+    grid = sizes.join(ends, "cohort").select("cohort", "cohort_size", last.alias("last")).select(
+        "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort").cast("int"))).alias("months_after"))
     out = grid.join(act, ["cohort", "months_after"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
     return out.select("cohort", F.col("months_after").cast("int"), "cohort_size",
                       F.col("active").cast("bigint"),

@@ -151,9 +151,8 @@ act AS (
   FROM pm JOIN f USING (source_id, party_key) GROUP BY 1, 2
 ),
 grid AS (
-  SELECT cohort, cohort_size, CAST(unnest(range(0, datediff('month', cohort, DATE '2026-06-01') + 1)) AS INTEGER)
-           AS months_after
-  FROM sz WHERE cohort <= DATE '2026-06-01'
+  SELECT cohort, cohort_size, CAST(unnest(range(0, datediff('month', cohort, last) + 1)) AS INTEGER) AS months_after
+  FROM sz, (SELECT max(month) AS last FROM pm)
 )
 SELECT g.cohort, g.months_after, g.cohort_size, CAST(coalesce(a.active, 0) AS BIGINT) AS active,
        CAST(coalesce(a.active, 0) AS DOUBLE) / g.cohort_size AS share
