@@ -12,8 +12,8 @@ into less, equal and greater, and the equal part, which is a phrase's occurrence
 Parts with fewer occurrences than `least` are abandoned, but for those at the ends of a task's range, whose
 counts are added to those of the neighbouring tasks.
 
-Before that, suffixes are cut at pairs of words that are too rare to be in any candidate. Frequent words
-and pairs are known by one bit for each of 2**`PLACE_BITS` places of their hashes. A bit shared by chance lets a rare pair
+Before that, suffixes are cut at pairs of words that are too rare to be in any candidate. Frequent pairs are known
+by one bit for each of 2**`PLACE_BITS` places of their hashes. A bit shared by chance lets a rare pair
 pass, which costs time but changes no count; so does a corpus with more frequent pairs than places.
 
 Words are told apart by 64-bit hashes. Defined results: null texts have no words, null groups are `UNDETERMINED`,
@@ -29,14 +29,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from svodka.llm.words import hash_words, locate_words, mix, slices, utf8_buffer
-from svodka.session import cut_lineage, work_path
+from svodka.session import cut_lineage
 
 MOST_WORDS = 5
 LEAST_COUNT = 100
 TOP_PHRASES = 2000
 UNDETERMINED = "und"
 PLACE_BITS = 26
-TASK_SUFFIXES = 1_000_000
+PAIR_BITS = 40
+TASK_WORDS = 2_000_000
 
 SEPARATORS = r"[.,;:!?\x0A-\x0D\x20\x09]+"
 _BREAK = np.zeros(256, bool)
@@ -49,16 +50,16 @@ _SUFFIX = [f"w{i}" for i in range(MOST_WORDS)]
 
 def bits_of(codes: DataFrame) -> np.ndarray:
     """One bit for each place that a `code` falls on; at most 2**`PLACE_BITS` bits, however many codes there are."""
-    place = f"shiftrightunsigned(code, {64 - PLACE_BITS})"
-    found = codes.groupBy(F.expr(f"int(shiftright({place}, 6))").alias("part")) \
-        .agg(F.expr(f"bit_or(shiftleft(1L, int({place} & 63)))").alias("bits")).toArrow()
+    place = codes.select(F.shiftright("code", PAIR_BITS - PLACE_BITS).alias("place"))
+    found = place.groupBy(F.expr("int(shiftright(place, 6))").alias("part")) \
+        .agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
     bits = np.zeros(1 << (PLACE_BITS - 6), np.uint64)
     bits[found["part"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
 def has_bit(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    places = codes >> np.uint64(64 - PLACE_BITS)
+    places = codes >> np.uint64(PAIR_BITS - PLACE_BITS)
     return (bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -88,17 +89,16 @@ def coded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
 
 
 def _pairs(codes: np.ndarray) -> np.ndarray:
-    """A hash of each word and the next; that of the last word means nothing."""
-    return mix(codes * _STEP + np.roll(codes, -1))
+    """A hash of each word and the next, of `PAIR_BITS` bits; that of the last word means nothing."""
+    return mix(codes * _STEP + np.roll(codes, -1)) >> np.uint64(64 - PAIR_BITS)
 
 
-def frequent_pairs(texts: DataFrame, words: np.ndarray, least: int) -> np.ndarray:
-    """The bits of all pairs that occur `least` times or more; `words` has those of the frequent words."""
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """The bits of all pairs that occur `least` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, follows in coded_words(batches):
-            known = has_bit(words, codes)
-            pairs, counts = np.unique(_pairs(codes)[follows & known & np.roll(known, -1)], return_counts=True)
+            pairs, counts = np.unique(_pairs(codes)[follows], return_counts=True)
             yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(counts)], ["code", "n"])
 
     pairs = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -108,7 +108,8 @@ def frequent_pairs(texts: DataFrame, words: np.ndarray, least: int) -> np.ndarra
 def suffixes(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
     """The beginnings of all suffixes that go on with frequent pairs, 0 after their end, and how often they occur.
 
-    Equal ones are counted together for each few megabytes of text, so copied passages stay small."""
+    Equal ones are counted together for each few megabytes of text, so copied passages stay small, and similar ones
+    lie together, so they compress well."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for codes, follows in coded_words(batches):
@@ -122,6 +123,8 @@ def suffixes(texts: DataFrame, pairs: np.ndarray) -> DataFrame:
             for column in columns:
                 key = mix(key * _STEP + column)
             _, firsts, counts = np.unique(key, return_index=True, return_counts=True)
+            order = np.lexsort([column[firsts] for column in reversed(columns)])
+            firsts, counts = firsts[order], counts[order]
             yield pa.record_batch([*(pa.array(column[firsts].view(np.int64)) for column in columns), pa.array(counts)], [*_SUFFIX, "n"])
 
     return texts.mapInArrow(emit, ", ".join(f"{name} long" for name in [*_SUFFIX, "n"]))
@@ -150,8 +153,8 @@ def count_prefixes(words: np.ndarray, counts: np.ndarray, least: int) -> Iterato
                 todo.append((equal, depth + 1, *ends))
 
 
-def frequent_phrases(found: DataFrame, least: int) -> DataFrame:
-    """`words` (their codes) and `n` of all phrases of two words or more among written suffixes."""
+def frequent_phrases(found: DataFrame, least: int, tasks: int) -> DataFrame:
+    """`words` (their codes) and `n` of all phrases of two words or more among suffixes, which are dealt out to `tasks`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches([*batches, _no_suffixes()])
@@ -159,7 +162,6 @@ def frequent_phrases(found: DataFrame, least: int) -> DataFrame:
         phrases = list(count_prefixes(columns, rows["n"].to_numpy(), least))
         yield pa.record_batch([pa.array([words for words, _ in phrases], pa.list_(pa.int64())), pa.array([n for _, n in phrases], pa.int64())], ["words", "n"])
 
-    tasks = found.count() // TASK_SUFFIXES + 1
     return found.repartitionByRange(tasks, *_SUFFIX).mapInArrow(count, "words array<long>, n long") \
         .groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -194,7 +196,6 @@ def mine(docs: DataFrame, text_column: str = "text", group_column: str = "lang",
          top: int = TOP_PHRASES) -> DataFrame:
     """The `top` phrases of each group by score: `group`, `rank`, `phrase`, its count `a`, the counts `l` and `r` of the
     parts of its lowest-scoring cut, the group's number of words `n`, and `score`: 1000 * a * n / (l * r), rounded down."""
-    spark = docs.sparkSession
     group = F.coalesce(F.col(group_column).cast("string"), F.lit(UNDETERMINED))
     docs = docs.select(group.alias("name"), F.xxhash64(group).alias("group"), F.col(text_column).alias("text"))
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -203,11 +204,9 @@ def mine(docs: DataFrame, text_column: str = "text", group_column: str = "lang",
     frequent = cut_lineage(counts.where(F.col("n") >= least).select("name", "word", "n", word_code("group", "word").alias("code")))
 
     texts = docs.select("group", "text")
-    pairs = frequent_pairs(texts, bits_of(frequent), least)
-    path = work_path(spark, "suffixes")
-    suffixes(texts, pairs).write.parquet(path)
+    tasks = (counts.agg(F.sum("n")).first()[0] or 0) // TASK_WORDS + 1
     singles = frequent.select(F.array("code").alias("words"), "n")
-    phrases = cut_lineage(frequent_phrases(spark.read.parquet(path), least).unionByName(singles))
+    phrases = cut_lineage(frequent_phrases(suffixes(texts, frequent_pairs(texts, least)), least, tasks).unionByName(singles))
 
     totals = counts.groupBy("name").agg(F.sum("n").alias("n"))
     scored = score_phrases(phrases, frequent.select("name", F.col("code").alias("first")).join(totals, "name").select("first", "n"))

@@ -40,13 +40,13 @@ TEXTS = [("en", "New York, new york! The New York times\tthe new york times"), (
 
 @pytest.mark.parametrize("least", [1, 2, 3])
 def test_odd_texts(spark, monkeypatch, least):
-    monkeypatch.setattr(collocations, "TASK_SUFFIXES", 7)
+    monkeypatch.setattr(collocations, "TASK_WORDS", 3000)
     docs = spark.createDataFrame([(lang, text, 1, "x") for lang, text in TEXTS], "lang string, text string, n int, word string").repartition(3)
     assert sorted(map(tuple, collocations.mine(docs, least=least, top=9).collect())) == expected(TEXTS, least, 9)
 
 
 def test_all_documents_and_ranges_of_few_suffixes(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "TASK_SUFFIXES", 5000)
+    monkeypatch.setattr(collocations, "TASK_WORDS", 5000)
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     rows = docs.select("lang", "text").collect()
     assert sorted(map(tuple, collocations.mine(docs, least=8, top=500).collect())) == expected(rows, 8, 500)
