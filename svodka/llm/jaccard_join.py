@@ -44,8 +44,8 @@ LEAST_SHINGLES = 4
 CROWD = 16
 BLOCK = 1000
 BUCKET_DOCUMENTS = 2000
-BUFFERED = 1_000_000
-SLICE_BYTES = 1 << 23
+BUFFERED = 500_000
+SLICE_BYTES = 1 << 21
 BATCH_ROWS = 1000
 
 _DIFFERENCE = (1 - SIMILARITY) / (1 + SIMILARITY)
