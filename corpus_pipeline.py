@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from svodka.llm import byte_bpe, jaccard_join, language_id, mixing, secret_scan
-from svodka.session import arrow_batches, work_path
+from svodka.session import arrow_batches, set_arrow_batches, work_path
 
 
 # Rows are whole documents, so the stages that work on texts in Python take fewer of them at a time than
@@ -22,13 +22,9 @@ from svodka.session import arrow_batches, work_path
 BATCH_ROWS = 1000
 
 
-def _small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Without the documents that are too far from every language; the languages are learned from `lang`."""
-    _small_batches(spark)
+    set_arrow_batches(spark, BATCH_ROWS)
     found = language_id.identify("text", language_id.fit(docs))
     return docs.where(~found["rejected"])
 
@@ -38,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    _small_batches(spark)
+    set_arrow_batches(spark, BATCH_ROWS)
     return docs.withColumn("text", secret_scan.without_secrets("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -48,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids as little-endian unsigned 32-bit integers; `exact` tells that they decode to the text."""
-    _small_batches(spark)
+    set_arrow_batches(spark, BATCH_ROWS)
     tokens = docs.select("doc_id", "lang", "source", byte_bpe.encode_checked("text").alias("tokens"))
     return tokens.select("doc_id", "lang", "source", "tokens.ids", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
                          "tokens.exact")

@@ -79,6 +79,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+ARROW_BATCH_BYTES = 4 << 20
+_BATCH_ROWS, _BATCH_BYTES = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def set_arrow_batches(spark: SparkSession, rows: int) -> None:
+    """From now on, Arrow batches have at most ``rows`` rows and about ``ARROW_BATCH_BYTES`` bytes."""
+    spark.conf.set(_BATCH_ROWS, rows)
+    spark.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     """Run what is computed inside with Arrow batches of at most ``rows`` rows.
@@ -86,13 +96,13 @@ def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     Rows with long texts need smaller batches than Spark's default, or a few
     of them fill a Python worker.  Only jobs that run inside are affected, not
     those of DataFrames that are used later."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, rows)
+    before = {key: spark.conf.get(key) for key in (_BATCH_ROWS, _BATCH_BYTES)}
+    set_arrow_batches(spark, rows)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
