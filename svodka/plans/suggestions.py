@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from svodka.functions.clean import compare_name
 from svodka.functions.times import utc_hour
 from svodka.plans.ingest import parse_props
-from svodka.plans.parties import party_snapshot
+from svodka.plans.parties import party_snapshot, resolve
 from svodka.plans.payments import current, with_amount_rub
+from svodka.session import cut_lineage
 from svodka.sources.tables import load
 
 LEAST_SIMILARITY = 0.85
@@ -52,28 +53,43 @@ def _partner_segments(name: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(length - edits, length), of_partner)))
 
 
+def similar_names(names: DataFrame) -> DataFrame:
+    """Pairs of different names that differ in a few letters, with the names' ``party`` columns and ``similarity``: one less
+    the share of letters to change.
+
+    Of one more segment than there are edits, one stays whole, so all similar names meet in an equal segment."""
+    shorter = names.select(F.struct("name", "party").alias("shorter"), F.explode(_own_segments(F.col("name"))).alias("segment"))
+    longer = names.select(F.struct("name", "party").alias("longer"), F.explode(_partner_segments(F.col("name"))).alias("segment"))
+    return (shorter.join(longer, "segment").where(F.col("shorter.name") != F.col("longer.name"))
+            .withColumn("similarity", 1 - F.levenshtein("shorter.name", "longer.name") / F.length("longer.name"))
+            .where(F.col("similarity") >= LEAST_SIMILARITY)
+            .select(F.least("shorter", "longer").alias("a"), F.greatest("shorter", "longer").alias("b"), "similarity").distinct())
+
+
 def near_duplicate_party_names(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of party names that differ in a few letters though no tax number or e-mail links them.
-
-    Names are compared once each, however many records carry them. ``similarity`` is one less the share of
-    letters to change. Of one more segment than there are edits, one stays whole, so all similar names meet
-    in an equal segment."""
-    records = party_snapshot(spark, root).select(compare_name("full_name").alias("name"), "tax_no", "email").where("name != ''")
-    names = records.groupBy("name").agg(F.count(F.lit(1)).alias("n_records"))
-    party = F.struct("name", "n_records")
-    shorter = names.select(party.alias("shorter"), F.explode(_own_segments(F.col("name"))).alias("segment"))
-    longer = names.select(party.alias("longer"), F.explode(_partner_segments(F.col("name"))).alias("segment"))
-    close = (shorter.join(longer, "segment").where(F.col("shorter.name") != F.col("longer.name"))
-             .withColumn("similarity", 1 - F.levenshtein("shorter.name", "longer.name") / F.length("longer.name"))
-             .where(F.col("similarity") >= LEAST_SIMILARITY)
-             .select(F.least("shorter", "longer").alias("a"), F.greatest("shorter", "longer").alias("b"), "similarity").distinct()
-             .select(*[F.col(f"{x}.{name}").alias(f"{name}_{x}") for x in "ab" for name in ("name", "n_records")], "similarity"))
-    for identifier in ("tax_no", "email"):
-        held = records.where(F.col(identifier).isNotNull()).select(identifier, "name").distinct()
-        linked = held.withColumnRenamed("name", "name_a").join(held.withColumnRenamed("name", "name_b"), identifier) \
-            .where(F.col("name_a") < F.col("name_b")).select("name_a", "name_b")
-        close = close.join(linked, ["name_a", "name_b"], "left_anti")
-    return close
+    """Pairs of records with equal or very similar names though no chain of tax numbers and e-mails links them.
+
+    A name is compared once, however many records carry it. Two similar names give one pair of records of different
+    parties. Of a name that several parties carry, the first party's record is paired with one of each other party, so a common
+    name gives as many pairs as it has parties, not as many as there are pairs of them."""
+    snapshot = cut_lineage(party_snapshot(spark, root).select("source_id", "party_key", "tax_no", "email", compare_name("full_name").alias("name")))
+    parties = resolve(snapshot).select("source_id", "party_key", "party_id")
+    holders = (snapshot.where("name != ''").join(parties, ["source_id", "party_key"]).groupBy("name", "party_id")
+               .agg(F.min(F.struct("source_id", "party_key")).alias("record")).select("name", F.struct("party_id", "record").alias("holder")))
+    holders = cut_lineage(holders)
+    names = holders.groupBy("name").agg(F.struct(F.min("holder").alias("first"), F.max("holder").alias("last")).alias("party"))
+
+    def differ(a: str, b: str) -> Column:
+        return F.when(F.col(f"{a}.party_id") != F.col(f"{b}.party_id"), F.struct(F.col(f"{a}.record").alias("a"), F.col(f"{b}.record").alias("b")))
+
+    similar = similar_names(names).select(
+        F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), "similarity",
+        F.coalesce(*[differ(f"a.party.{x}", f"b.party.{y}") for x, y in (("first", "first"), ("first", "last"), ("last", "first"))]).alias("records"))
+    equal = holders.join(names, "name").select(F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(1.0).alias("similarity"),
+                                               differ("party.first", "holder").alias("records"))
+    return similar.unionByName(equal).where("records is not null").select(
+        "name_a", F.col("records.a.source_id").alias("source_a"), F.col("records.a.party_key").alias("key_a"),
+        "name_b", F.col("records.b.source_id").alias("source_b"), F.col("records.b.party_key").alias("key_b"), "similarity")
 
 
 def payment_anomaly_detector(spark: SparkSession, root: str) -> DataFrame:

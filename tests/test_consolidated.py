@@ -48,7 +48,7 @@ def test_script_and_legal_form_make_no_conflict(spark):
 def test_properties_must_be_one_json_object(spark):
     # Deliberately damaged JSON, made up for the test.
     states = {'{"terminal":"a","items":"3"}': "ok", "{}": "ok", "{'terminal':'a'}": "malformed", '{"terminal":"a"} x': "malformed",
-              '{"a":1},{"b":2}': "malformed", "[1]": "malformed", '{"terminal":': "malformed", "": "malformed", "null": "malformed", None: "missing"}
+              '{"a":1},{"b":2}': "malformed", "[1]": "malformed", '{"items":NaN}': "malformed", '{"a":1}],[{"a":1}': "malformed", '{"terminal":': "malformed", "": "malformed", "null": "malformed", None: "missing"}
     df = spark.createDataFrame([(p, p) for p in states], "raw string, props string")
     found = {r.raw: r for r in ingest.parse_props(df).collect()}
     assert {p: r.props_state for p, r in found.items()} == states

@@ -15,6 +15,16 @@ def test_similar_names_without_a_shared_identifier(spark, tmp_path):
     assert found == {("ivanof petr", "ivanov petr"), ("ivanof petr", "ivanow petr"), ("vestmarket", "vestmarkett")}
 
 
+def test_equal_names_of_unlinked_records(spark, tmp_path):
+    # Parties made up for the test: 0 and 1 are linked by a tax number, 3 and 4 by an e-mail.
+    lines = [("Иванов Петр", "1234567890", None), ("ИВАНОВ ПЕТР", "1234567890", None), ("Ivanov Petr", None, None), ("Иванов Петр", None, "a@b.example"),
+             ("Ivanow Petr", None, "a@b.example"), ("Сидоров Олег", None, None)]
+    rows = [(1, 1, f"K{i}", "person", name, tax, email, None, None, None, 1, dt.datetime(2025, 1, 1)) for i, (name, tax, email) in enumerate(lines)]
+    spark.createDataFrame(rows, SCHEMAS["party_records"]).write.parquet(f"{tmp_path}/party_records.parquet")
+    found = {(r.key_a, r.key_b, round(r.similarity, 2)) for r in suggestions.near_duplicate_party_names(spark, str(tmp_path)).collect()}
+    assert found == {("K0", "K2", 1.0), ("K0", "K3", 1.0), ("K0", "K4", 0.91)}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -38,7 +48,7 @@ def test_similar_names_equal_brute_force(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["party_records"]).write.parquet(f"{tmp_path}/party_records.parquet")
     compared = {r.name for r in parties.party_snapshot(spark, str(tmp_path)).select(compare_name("full_name").alias("name")).collect()}
     expected = {(a, b) for a in compared for b in compared if a < b and 1 - edits(a, b) / max(len(a), len(b)) >= 0.85}
-    found = [(r.name_a, r.name_b) for r in suggestions.near_duplicate_party_names(spark, str(tmp_path)).collect()]
+    found = [(r.name_a, r.name_b) for r in suggestions.near_duplicate_party_names(spark, str(tmp_path)).collect() if r.name_a != r.name_b]
     assert len(expected) > 50 and ("ivanov petr", "ovanov petr") in expected
     assert sorted(found) == sorted(expected)
 
