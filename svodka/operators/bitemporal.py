@@ -10,13 +10,18 @@ compared. Memory holds the current spans of one key, not its lines.
 
 from __future__ import annotations
 
+import sys
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+# Ship this module's code with the tasks, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ROWS = 10_000
 
 

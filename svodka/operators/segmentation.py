@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import cloudpickle
+
+# Ship this module's code with the tasks, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def best_segments(values: Sequence[int], least: int, penalty: float = 2.0) -> list[int]:

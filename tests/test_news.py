@@ -2,8 +2,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from svodka.functions.clean import clean_name
 from svodka.functions.urls import normalize_url
 from svodka.plans import news
+from svodka.plans.parties import party_snapshot
+from svodka.sources.html import text_of
 
 FETCHES = "fetch_id long, url string, fetched_at timestamp, http_status int, headers array<struct<name string, value string>>, html string"
 
@@ -44,3 +47,33 @@ def test_tags_and_missing_texts(spark):
     assert [(r.content_id, r.changed) for r in found] == [(None, None), (2, None), (3, True), (2, True), (3, True), (None, None), (None, None), (None, None),
                                                           (3, False), (10, False)]
     assert spark.createDataFrame([], FETCHES).transform(news.resolve_fetches).select(F.count("*")).first()[0] == 0
+
+
+def occurrences(text, name):
+    places = [i for i in range(len(text)) if text.startswith(name, i)]
+    return sum(not (i and text[i - 1].isalnum()) and not text[i + len(name):i + len(name) + 1].isalnum() for i in places)
+
+
+def test_names_are_found_with_their_signs(spark):
+    # Texts and names made up for the test.
+    pages = {"a": "ооо ромашка и ромашка-2, ромашка.ромашка; (ромашка) ооо ромашкак", "b": "", "c": "ип а. б. петров, ип а. б.", "d": None, "e": "ромашка ромашка ромашка"}
+    names = ["ромашка", "ооо ромашка", "ромашка-2", "(ромашка)", "ип а. б.", "ромашка ромашка", "-2,", "—", "б"]
+    found = news.find_names(spark.createDataFrame(list(pages.items()), "norm_url string, text string"), spark.createDataFrame([(n,) for n in names], "full_name string"))
+    expected = {(url, name): occurrences(text or "", name) for url, text in pages.items() for name in names}
+    assert {(r.norm_url, r.full_name): r.n_mentions for r in found.collect()} == {key: n for key, n in expected.items() if n}
+
+
+def test_visible_text_of_pages():
+    assert text_of("<p>a&amp;b<!-- x --><script>if (a < 'x</p>') y</script>c</p><style>z</style>d &lt;e&gt;<br>f").split() == ["a&b", "c", "d", "<e>", "f"]
+    assert text_of(None) is None and text_of("") == ""
+
+
+def test_mentions_equal_a_search_for_every_name(spark, root):
+    fetches = news.resolve_page_fetches(spark, root).where("content_id is not null").collect()
+    latest = {r.norm_url: r for r in sorted(fetches, key=lambda r: (r.fetched_at, r.fetch_id))}
+    texts = spark.createDataFrame([(url, text_of(r.html)) for url, r in latest.items()], "url string, text string").select("url", clean_name("text").alias("text")).collect()
+    names = {r.full_name for r in party_snapshot(spark, root).where("kind = 'org' and full_name != ''").collect()}
+    expected = {(r.url, name): occurrences(r.text, name) for r in texts for name in names if name in r.text}
+    rows = news.party_news_mentions(spark, root).collect()
+    assert {(r.norm_url, r.full_name): r.n_mentions for r in rows} == {key: n for key, n in expected.items() if n} and rows
+    assert all(r.fetched_at == latest[r.norm_url].fetched_at and r.n_parties >= 1 for r in rows)
