@@ -79,6 +79,8 @@ class WordIds(dict):
 
     def encode(self, text: str | None) -> bytes:
         text, start, parts = text or "", 0, []
+        if not any(special in text for special in self.special):
+            return self._encode(text)
         for special in self.special_strings.finditer(text):
             parts += self._encode(text[start:special.start()]), self.special[special[0]]
             start = special.end()
