@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from svodka.llm.jaccard_join import BATCH_ROWS, BLOCK as GROUP_BLOCK, block_pairs, common_counts, grouped_sets, shingle_bytes, size_and_key
+from svodka.llm.jaccard_join import BATCH_ROWS, BLOCK as GROUP_BLOCK, block_pairs, common_counts, grouped_sets, keyed_set
 from svodka.llm.words import hash_shingles, hash_words, mix, slices
 from svodka.session import arrow_batches, cut_lineage
 
@@ -118,8 +118,8 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id", text_column
 
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     with arrow_batches(docs.sparkSession, BATCH_ROWS):
-        sets = cut_lineage(docs.select("id", size_and_key("text")["key"].alias("key"), _bands("text").alias("bands"),
-                                       shingle_bytes("text").alias("shingles"))).where("key is not null")
+        sets = cut_lineage(docs.select("id", keyed_set("text").alias("set"), _bands("text").alias("bands"))
+                           .select("id", "set.key", "bands", "set.shingles")).where("key is not null")
     first = sets.groupBy("key").agg(F.min("id").alias("first"))
     equal = sets.join(first, "key").where("id != first").select("id", F.col("first").alias("near_id"), F.lit(1.0).alias("jaccard"))
 

@@ -235,9 +235,14 @@ def size_and_key(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())], ["n", "key"])
 
 
-@F.arrow_udf(T.BinaryType())
-def shingle_bytes(texts: pa.Array) -> pa.Array:
-    return pa.array((s.tobytes() for s in shingle_sets(texts)), pa.binary())
+@F.arrow_udf(T.StructType([T.StructField("key", T.LongType()), T.StructField("shingles", T.BinaryType())]))
+def keyed_set(texts: pa.Array) -> pa.Array:
+    keys, shingles = zip(*((set_key(s) if len(s) else None, s.tobytes()) for s in shingle_sets(texts)), strict=True) if len(texts) else ((), ())
+    return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(shingles, pa.binary())], ["key", "shingles"])
+
+
+# A join on the key would otherwise first filter texts by it, and so hash each text twice, in two Python workers at once.
+keyed_set = keyed_set.asNondeterministic()
 
 
 def block_pairs(block: Column, blocks: Column) -> Column:
@@ -262,7 +267,7 @@ def _components(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                          .select("first", "key", F.col("label").alias("group"), F.explode(block_pairs(
                              F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.col("blocks"))).alias("at")))
     texts = docs.join(checked_broadcast(needed.select(F.col("first").alias("id")).distinct()), "id", "left_semi")
-    sets = texts.select("id", size_and_key("text")["key"].alias("key"), shingle_bytes("text").alias("shingles")).dropDuplicates(["id", "key"])
+    sets = texts.select("id", keyed_set("text").alias("set")).select("id", "set.key", "set.shingles").dropDuplicates(["id", "key"])
     near = (needed.join(sets, (needed["first"] == sets["id"]) & (needed["key"] == sets["key"]))
             .select("group", "at.i", "at.j", "id", "shingles").repartition("group", "i", "j").sortWithinPartitions("group", "i", "j")
             .mapInArrow(_compare, "id long, near long"))
