@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from svodka.session import cut_lineage
+
 TS = T.TimestampType()
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -169,6 +171,44 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.options(**options).save(path)
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table at ``path`` has been written to."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and any(status.isDirectory() for status in files.listStatus(hadoop_path))
+
+
+def replace_partitions(df: DataFrame, path: str, partition: str, covers: DataFrame | None = None) -> int:
+    """Bring the Parquet table at ``path`` to the rows of ``df``; returns how many partitions had to be written.
+
+    ``covers`` lists the values of ``partition`` that ``df`` speaks for; without it, ``df`` is the whole table. Partitions that
+    already hold the same rows are left alone, so that readers and backups see only real changes. A partition that has no rows
+    any more is overwritten with an empty one; a partitioned overwrite alone would leave it as it was. Partition values are
+    dates, numbers or plain codes."""
+    spark, columns = df.sparkSession, [F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema]
+    df = cut_lineage(df)
+    stored = (spark.read.parquet(path) if has_partitions(spark, path) else df.limit(0)).select(columns)
+    if covers is not None:
+        covered = covers.select(F.col(partition).alias("_covered")).distinct()
+        stored = stored.join(covered, F.col(partition).eqNullSafe(F.col("_covered")), "left_semi")
+
+    def digests(rows: DataFrame, name: str) -> DataFrame:
+        row = F.xxhash64(*df.columns)
+        return rows.groupBy(F.col(partition).alias(f"{name}_value")).agg(
+            F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("mixed"), F.sum(F.shiftright(row, 32)).alias("sum")).alias(name))
+
+    changed = cut_lineage(digests(df, "new").join(digests(stored, "old"), F.col("new_value").eqNullSafe(F.col("old_value")), "full")
+                          .where(~F.col("new").eqNullSafe(F.col("old"))))
+    rewritten = changed.where("new is not null").select("new_value")
+    write_table(df.join(rewritten, F.col(partition).eqNullSafe(F.col("new_value")), "left_semi").hint("rebalance", partition),
+                path, partition_by=[partition])
+    no_rows = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name != partition]))
+    emptied = changed.where("new is null").select(F.coalesce(F.col("old_value").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+    for value, in emptied.toLocalIterator():
+        write_table(no_rows, os.path.join(path, f"{partition}={value}"))
+    return changed.count()
+
+
 def read_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                 schema: T.StructType | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from svodka.plans.parties import CHANGE_OPS, clean_changes
-from svodka.sources.tables import SCHEMAS, read_stream
-from svodka.streaming.keyed import has_rows, merge_batch, read_keyed
+from svodka.sources.tables import SCHEMAS, has_partitions, read_stream
+from svodka.streaming.keyed import merge_batch, read_keyed
 
 KEYS = ("source_id", "party_key")
 VALUES = ("full_name", "email", "phone", "city", "balance", "version")
@@ -23,7 +23,7 @@ def apply_changes_stream(spark: SparkSession, snapshot: DataFrame, landing: str,
                          checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Apply all landed change files not yet processed and return the
     current table (deleted keys removed)."""
-    if not has_rows(spark, table):
+    if not has_partitions(spark, table):
         merge_batch(snapshot.select(*KEYS, *VALUES, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_change"),
                                     F.lit(False).alias("_deleted")), table, SNAPSHOT_BATCH)
 
