@@ -55,3 +55,17 @@ def test_publishing_again_writes_no_partition(spark, root, tmp_path):
     assert first["payments_current"].partitions_written > 100 and all(r.rows for r in first.values())
     assert {r.partitions_written for r in again.values()} == {0, None}
     assert {n: r.rows for n, r in again.items()} == {n: r.rows for n, r in first.items()}
+
+
+def test_each_quarantined_day_gets_one_file(spark, tmp_path):
+    # Payments made up for the test; none has an amount.
+    lines = [line(i, 1, (1, 1 + i % 3), (1, 4), None) for i in range(200)]
+    landed, quarantine = f"{tmp_path}/payments", f"{tmp_path}/quarantine"
+    spark.createDataFrame(lines, SCHEMAS["payments"]).repartition(4).write.parquet(landed)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = ingest.ingest(spark, landed, f"{tmp_path}/current", quarantine)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert counts == {"read": 200, "current": 200, "written": 0, "quarantined": 200} and len(files_of(quarantine)) == 3
