@@ -3,6 +3,7 @@ import os
 from decimal import Decimal
 
 from svodka.plans import export, ingest
+from svodka.plans.payments import current
 from svodka.sources.tables import SCHEMAS, replace_partitions
 
 
@@ -69,3 +70,10 @@ def test_each_quarantined_day_gets_one_file(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert counts == {"read": 200, "current": 200, "written": 0, "quarantined": 200} and len(files_of(quarantine)) == 3
+
+
+def test_current_payments_are_shuffled_once(spark):
+    lines = spark.createDataFrame([line(1, rev, (1, 1), (1, 1), Decimal(rev)) for rev in (1, 2, 2, 3)], SCHEMAS["payments"])
+    found = current(lines, counts=True)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.rev, r.n_lines, r.n_revs) for r in found.collect()] == [(3, 4, 3)]
