@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from svodka.functions.clean import norm_op, party_key
 from svodka.operators.dedup import latest_per_key
 from svodka.plans.parties import CHANGE_OPS
-from svodka.session import cut_lineage, work_path
+from svodka.session import checked_broadcast, cut_lineage, work_path
 from svodka.sources.tables import load, table_path, write_table
 
 # The columns of each table that name a party: its source and the source's key.
@@ -30,7 +30,10 @@ def deleted_parties(records: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def with_mark(table: DataFrame, name: str, deleted: DataFrame) -> DataFrame:
-    """The lines of a table with `_deleted`: whether one of the parties that they name is deleted."""
+    """The lines of a table with `_deleted`: whether one of the parties that they name is deleted.
+
+    The deleted parties go to every task unless there are very many, so that the lines stay where they are."""
+    deleted = checked_broadcast(deleted)
     marked = table.withColumn("_deleted", F.lit(False))
     for source, ext_id in PARTY_COLUMNS[name]:
         keys = deleted.select(F.col("source_id").alias("_source"), F.col("party_key").alias("_key"), F.lit(True).alias("_found"))

@@ -27,3 +27,16 @@ def test_only_deleted_parties_are_gone(spark, root, duck):
             kept = [tuple(r)[:width] for r, gone in zip(rows, named) if not gone]
             assert counts[name] == (len(rows), len(kept), 0)
         assert sorted(map(str, map(tuple, after.collect()))) == sorted(map(str, kept))
+
+
+def test_lines_are_marked_where_they_are(spark):
+    lines = spark.createDataFrame([(1, " a1"), (1, "A2"), (2, "A1"), (1, None)], "source_id int, ext_id string")
+    deleted = spark.createDataFrame([(1, "A1")], "source_id int, party_key string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = erasure.with_mark(lines, "party_records", deleted)
+        assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+        assert {(r.source_id, r.ext_id) for r in marked.where("_deleted").collect()} == {(1, " a1")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
