@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from svodka.functions.clean import clean_name
 from svodka.functions.urls import normalize_url
 from svodka.operators.dedup import latest_per_key
 from svodka.plans.parties import party_snapshot, resolve
-from svodka.session import cut_lineage
+from svodka.session import arrow_batches, cut_lineage
 from svodka.sources.html import page_text
 from svodka.sources.tables import load
 
@@ -67,20 +67,25 @@ def resolve_page_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 
 WORD = r"[\p{L}\p{N}]"
-PLACES = "array<struct<core string, before string, after string>>"
+PLACES = "norm_url string, core string, before string, after string"
+PLACES_AT_ONCE = 10_000
+PAGES_AT_ONCE = 1000
 
 
-def places_of(sizes: list[int], around: int) -> Callable[[str], Column]:
-    """A function that lists all runs of so many words of a text as they are written, each with the signs around it."""
+def places_of(sizes: list[int], around: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that lists all runs of so many words of each page's text as they are written, each with the signs around it.
 
-    @F.pandas_udf(PLACES)
-    def runs(texts: pd.Series) -> pd.Series:
-        def of_text(text: str | None) -> list[dict[str, str]]:
-            words = [found.span() for found in re.finditer(r"[^\W_]+", text or "")]
-            return [{"core": text[start:end], "before": text[max(start - around, 0):start], "after": text[end:end + around]}
-                    for size in sizes for (start, _), (_, end) in zip(words, words[size - 1:])]
+    A text has many more runs than words, so they leave the task in batches of at most ``PLACES_AT_ONCE``."""
 
-        return texts.map(of_text)
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for url, text in ((url.as_py(), text.as_py() or "") for batch in batches for url, text in zip(*batch.columns)):
+            words = [found.span() for found in re.finditer(r"[^\W_]+", text)]
+            for size in sizes:
+                for first in range(0, len(words) - size + 1, PLACES_AT_ONCE):
+                    spans = [(start, end) for (start, _), (_, end) in zip(words[first:first + PLACES_AT_ONCE], words[first + size - 1:])]
+                    yield pa.RecordBatch.from_pydict({
+                        "norm_url": [url] * len(spans), "core": [text[start:end] for start, end in spans],
+                        "before": [text[max(start - around, 0):start] for start, _ in spans], "after": [text[end:end + around] for _, end in spans]})
 
     return runs
 
@@ -95,7 +100,7 @@ def find_names(pages: DataFrame, names: DataFrame) -> DataFrame:
                                            F.regexp_extract("full_name", f"[^\\p{{L}}\\p{{N}}]*$", 0).alias("trail"))
     words = F.size(F.regexp_extract_all("core", F.lit(f"{WORD}+"), F.lit(0)))
     sizes, around = names.agg(F.collect_set(words), F.max(F.greatest(F.length("lead"), F.length("trail")))).first()
-    places = pages.select("norm_url", F.explode(places_of(sorted(sizes), (around or 0) + 1)("text")).alias("place")).select("norm_url", "place.*")
+    places = pages.select("norm_url", "text").mapInArrow(places_of(sorted(sizes), (around or 0) + 1), PLACES)
     fits = F.col("before").endswith(F.col("lead")) & F.col("after").startswith(F.col("trail"))
     # beyond its own signs, a name must not touch a word
     free = ~F.expr("substring(before, 1, length(before) - length(lead))").rlike(f"{WORD}$") & ~F.expr("substring(after, length(trail) + 1)").rlike(f"^{WORD}")
@@ -111,5 +116,7 @@ def party_news_mentions(spark: SparkSession, root: str) -> DataFrame:
     bearers = snapshot.where("kind = 'org' and full_name != ''").select("source_id", "party_key", "full_name")
     parties = resolve(snapshot).select("source_id", "party_key", "party_id")
     names = cut_lineage(bearers.join(parties, ["source_id", "party_key"]).groupBy("full_name").agg(F.count_distinct("party_id").alias("n_parties")))
-    found = find_names(pages, names.select("full_name")).join(names, "full_name").join(latest.select("norm_url", "fetched_at"), "norm_url")
+    with arrow_batches(spark, PAGES_AT_ONCE):
+        found = cut_lineage(find_names(pages, names.select("full_name")))
+    found = found.join(names, "full_name").join(latest.select("norm_url", "fetched_at"), "norm_url")
     return found.select("norm_url", "full_name", "fetched_at", "n_mentions", "n_parties")

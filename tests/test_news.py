@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from svodka.functions.clean import clean_name
@@ -77,3 +78,12 @@ def test_mentions_equal_a_search_for_every_name(spark, root):
     rows = news.party_news_mentions(spark, root).collect()
     assert {(r.norm_url, r.full_name): r.n_mentions for r in rows} == {key: n for key, n in expected.items() if n} and rows
     assert all(r.fetched_at == latest[r.norm_url].fetched_at and r.n_parties >= 1 for r in rows)
+
+
+def test_runs_of_a_long_text_leave_in_small_batches():
+    # A text made up for the test.
+    words, most = [f"w{i}" for i in range(25_000)], news.PLACES_AT_ONCE
+    pages = pa.RecordBatch.from_pydict({"norm_url": ["a", "b"], "text": [" ".join(words), None]})
+    found = list(news.places_of([1, 3], 1)(iter([pages])))
+    assert max(batch.num_rows for batch in found) == most
+    assert [core for batch in found for core in batch["core"].to_pylist()] == words + [" ".join(words[i:i + 3]) for i in range(len(words) - 2)]
