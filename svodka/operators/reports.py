@@ -6,8 +6,9 @@ windows and column profiles.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from svodka.operators.sequence import running_totals
 
@@ -143,36 +144,23 @@ def profile(df: DataFrame, table_name: str, no_extremes: Sequence[str] = (),
     """One row per column: rows, nulls, exact distinct values, minimum and
     maximum as text in the column's own order, and blank strings.
 
-    All columns are profiled in one aggregation pass over the table; the
-    wide result row is turned into rows with ``inline``.
+    Each column is read on its own and counted by value first, so that only
+    its distinct values are shuffled and never whole rows; all the figures
+    follow from these counts.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    structs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        tname = f.dataType.simpleString()
-        is_str = tname == "string"
-        extremes = f.name not in no_extremes and tname not in extra_skip_types
-        aggs += [F.count(c).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-        if extremes:
-            aggs += [F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}")]
-        if is_str:
-            aggs.append(F.sum(F.when(F.trim(c) == "", 1).otherwise(0)).alias(f"b{i}"))
-        structs.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"n{i}").alias("_nonnull"),
-            F.col(f"d{i}").alias("distinct_values"),
-            (F.col(f"lo{i}") if extremes else F.lit(None).cast("string")).alias("min_value"),
-            (F.col(f"hi{i}") if extremes else F.lit(None).cast("string")).alias("max_value"),
-            (F.col(f"b{i}").cast("bigint") if is_str else F.lit(None).cast("bigint")).alias("blank"),
-        ))
-    wide = df.agg(*aggs)
-    long = wide.select(F.col("_rows"), F.inline(F.array(*structs)))
-    return long.select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        F.col("_rows").alias("rows"), (F.col("_rows") - F.col("_nonnull")).alias("nulls"),
-        "distinct_values", "min_value", "max_value", "blank")
+    def column(field: T.StructField) -> DataFrame:
+        kind = field.dataType.simpleString()
+        values = df.select(F.col(f"`{field.name}`").alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        v, no_text = F.col("v"), F.lit(None).cast("string")
+        extremes = field.name not in no_extremes and kind not in extra_skip_types
+        blank = F.sum(F.when(F.trim(v) == "", F.col("n")).otherwise(0)) if kind == "string" else F.lit(None)
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count(v).alias("distinct_values"), (F.min(v).cast("string") if extremes else no_text).alias("min_value"),
+            (F.max(v).cast("string") if extremes else no_text).alias("max_value"), blank.cast("bigint").alias("blank"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(column, df.schema.fields))
 
 
 def shares(df: DataFrame, part: str, by: Sequence[str], name: str = "share") -> DataFrame:

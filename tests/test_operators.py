@@ -11,6 +11,7 @@ from svodka.functions.clean import clean_city, clean_name, clean_phone, clean_ta
 from svodka.functions.urls import normalize_url
 from svodka.operators.changes import build_history, reconcile
 from svodka.operators.dedup import latest_per_key
+from svodka.operators.reports import profile
 from svodka.operators.sequence import band_self_join, running_totals, sessions, time_chunk
 from svodka.sources.html import parse_page
 
@@ -135,3 +136,12 @@ def test_page_parser_ignores_scripts_and_reads_requisites():
     assert p.title == " Card & Co "
     assert p.has_block and p.fields["tax_no"] == "7701234567" and p.fields["city"] == " Тула "
     assert p.hrefs == ["/card/2"]
+
+
+def test_profile_shuffles_only_values(spark):
+    rows = [(1, "a", True), (2, " ", None), (2, None, True), (2, "Б", True)]
+    found = profile(spark.createDataFrame(rows, "id long, name string, flag boolean"), "t")
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [("t", "flag", 4, 1, 1, None, None, None), ("t", "id", 4, 0, 2, "1", "2", None),
+                                                   ("t", "name", 4, 1, 3, " ", "Б", 1)]
+    assert [tuple(r)[2:] for r in profile(spark.createDataFrame([], "name string"), "t").collect()] == [(0, 0, 0, None, None, None)]
